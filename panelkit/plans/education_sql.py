@@ -157,3 +157,28 @@ GOLD_SPLIT_COUNTS_SQL = f"""SELECT COUNT(*) FILTER (WHERE class = 'complete') AS
        COUNT(*) FILTER (WHERE class = 'incomplete') AS incomplete_rows,
        COUNT(DISTINCT id_municipio) FILTER (WHERE class = 'incomplete') AS incomplete_entities
 FROM ({PANEL_COMPLETENESS_LABELS_SQL})"""
+
+RAW_SNAPSHOT_MANIFEST_SQL = """SELECT 'df_pop' AS table_name, COUNT(*) AS row_count FROM populacao
+UNION ALL SELECT 'df_pib', COUNT(*) FROM pib_municipio
+UNION ALL SELECT 'df_gastos_func', COUNT(*) FROM despesas_funcao
+UNION ALL SELECT 'df_ensino_serie', COUNT(*) FROM matriculas_etapa
+UNION ALL SELECT 'df_inep_ideb', COUNT(*) FROM ideb_municipio
+UNION ALL SELECT 'df_indic_educ', COUNT(*) FROM indicadores_educacionais"""
+
+BRONZE_MANIFEST_SQL = f"""SELECT 'bronze_df_pop' AS table_name, COUNT(*) AS row_count FROM ({BRONZE_POPULATION_SQL})
+UNION ALL SELECT 'bronze_df_pib', COUNT(*) FROM ({BRONZE_GDP_SQL})
+UNION ALL SELECT 'bronze_df_gastos_educ', COUNT(*) FROM ({BRONZE_SPENDING_SQL})
+UNION ALL SELECT 'bronze_df_matriculas', COUNT(*) FROM ({BRONZE_ENROLMENT_SQL})
+UNION ALL SELECT 'bronze_df_ideb', COUNT(*) FROM ({BRONZE_SCORES_SQL})
+UNION ALL SELECT 'bronze_df_abandono', COUNT(*) FROM ({BRONZE_DROPOUT_SQL})"""
+
+SPENDING_TABLE_SQL = "SELECT * FROM despesas_funcao"
+
+SILVER_ROWS_PER_YEAR_SQL = f"SELECT ano, COUNT(*) AS row_count FROM ({SILVER_PANEL_SQL}) GROUP BY ano"
+
+ENROLMENT_DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM matriculas_etapa"
+
+POPULATION_LATEST_SQL = """SELECT id_municipio, ano, sigla_uf, populacao, atualizado_em
+FROM populacao WHERE id_municipio IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id_municipio, ano
+                           ORDER BY atualizado_em DESC, populacao DESC NULLS LAST, sigla_uf DESC NULLS LAST) = 1"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelkit.operators import completeness as C
 from panelkit.plans import education as E
 from panelkit.plans import layers as L
+from panelkit.plans import maintenance as M
 from panelkit.plans import study as S
 
 
@@ -134,3 +135,30 @@ def silver_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_split(spark: SparkSession, root: str) -> DataFrame:
     return L.gold_job(spark, root)
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def layered_publish(spark: SparkSession, root: str) -> DataFrame:
+    return M.layered_publish(spark, root)
+
+
+def silver_partitioned_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return M.silver_partitioned_by_year(spark, root)
+
+
+def silver_year_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return M.silver_year_refresh(spark, root)
+
+
+def population_revision_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return M.population_revision_upsert(spark, root)
+
+
+def enrolment_exact_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return M.enrolment_exact_dedup(spark, root)
+
+
+def panel_change_capture(spark: SparkSession, root: str) -> DataFrame:
+    return M.panel_change_capture(spark, root)

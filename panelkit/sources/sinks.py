@@ -31,7 +31,10 @@ _CSV_READ = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # An unquoted empty field is NULL and a quoted one ("") is an empty text:
+    # the parser fills unquoted empty fields with the null marker, which no
+    # written text equals.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "mode": "FAILFAST",
