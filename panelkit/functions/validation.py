@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import unicodedata
 
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,8 +99,6 @@ def is_missing(c: Column | str, is_float: bool = False) -> Column:
 
 
 def _normalizer(form: str):
-    import pandas as pd
-
     @F.pandas_udf(T.StringType())
     def normalize(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: unicodedata.normalize(form, t) if isinstance(t, str) else None)
