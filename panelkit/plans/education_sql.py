@@ -182,3 +182,5 @@ POPULATION_LATEST_SQL = """SELECT id_municipio, ano, sigla_uf, populacao, atuali
 FROM populacao WHERE id_municipio IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id_municipio, ano
                            ORDER BY atualizado_em DESC, populacao DESC NULLS LAST, sigla_uf DESC NULLS LAST) = 1"""
+
+CLEAN_ENROLMENT_ALL_YEARS_SQL = CLEAN_ENROLMENT_SQL.replace(f"ano IN {YEARS}", "TRUE")
