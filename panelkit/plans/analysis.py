@@ -322,3 +322,21 @@ def stratified_panel_sample(spark: SparkSession, root: str, fraction: float = 0.
     ranked = positions_within(entities, ["_state"], ["_h", "id_municipio"])
     drawn = ranked.filter(F.col("position") <= F.ceil(F.lit(fraction) * F.col("group_size"))).select("id_municipio")
     return cc.join(drawn, "id_municipio", "left_semi").select(*S.PANEL_COLUMNS)
+
+
+# ---------------------------------------------------------------- longer panels
+
+PANEL_YEARS = (2013, 2015, 2017, 2019, 2021)
+
+
+def balanced_panel(src, years) -> DataFrame:
+    """Complete-case panel over ``years``: null-free municipalities present in every one of them.
+
+    The year list reaches every source scan, so only those years are read.
+    """
+    years = tuple(int(y) for y in years)
+    return balanced_complete_cases(label_panel(E.silver_panel(src, years), years))
+
+
+def balanced_panel_n_periods(spark: SparkSession, root: str, years=PANEL_YEARS) -> DataFrame:
+    return balanced_panel(_src(spark, root), years)

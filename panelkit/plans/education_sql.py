@@ -184,3 +184,15 @@ QUALIFY row_number() OVER (PARTITION BY id_municipio, ano
                            ORDER BY atualizado_em DESC, populacao DESC NULLS LAST, sigla_uf DESC NULLS LAST) = 1"""
 
 CLEAN_ENROLMENT_ALL_YEARS_SQL = CLEAN_ENROLMENT_SQL.replace(f"ano IN {YEARS}", "TRUE")
+
+
+def balanced_panel_sql(years: tuple[int, ...]) -> str:
+    """Complete cases over a year list: the all-years panel restricted to the years, then the split."""
+    year_list = "(" + ", ".join(str(y) for y in years) + ")"
+    labels = PANEL_COMPLETENESS_LABELS_SQL.replace(f"ano IN {YEARS}", f"ano IN {year_list}").replace(
+        "WHEN f.periods = 2", f"WHEN f.periods = {len(years)}"
+    )
+    return f"SELECT {_PANEL_COLUMNS} FROM ({labels}) WHERE class = 'complete'"
+
+
+BALANCED_PANEL_FIVE_YEARS_SQL = balanced_panel_sql((2013, 2015, 2017, 2019, 2021))

@@ -39,3 +39,14 @@ CASES = [
 def test_query_matches_reference_sql(spark, data_dir, folder, query, sql):
     root = os.path.join(data_dir, folder)
     assert_same_rows(query(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("years", [(2013, 2015, 2017, 2019, 2021), (2017, 2019)])
+def test_balanced_panel_over_year_lists(spark, data_dir, years):
+    from panelkit.plans import analysis
+
+    root = os.path.join(data_dir, "odd")
+    got = analysis.balanced_panel_n_periods(spark, root, years)
+    assert_same_rows(got, Q.balanced_panel_sql(years), root)
+    if years == (2017, 2019):
+        assert_same_rows(got, Q.GOLD_BALANCED_COMPLETE_CASES_SQL, root)
