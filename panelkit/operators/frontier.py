@@ -9,9 +9,9 @@ whose dual is max w . p over the polygon {w >= 0 : w . r_j <= 1 for all j}.
 The polygon's vertices come from the upper-right convex hull of the r_j, so
 theta(p) is the largest w . p over a handful of hull facets.
 
-The hull is found in two rounds: every salted bucket of units reduces itself
-to its own hull (a hull vertex of all units is a hull vertex of every bucket
-that holds it), and each year's few candidates are reduced once more.  The
+The hull is found in two rounds: every partition of units reduces itself to
+its own hull per year (a hull vertex of all units is a hull vertex of every
+subset that holds it), and each year's few candidates are reduced once more.  The
 facet weights are then attached to every unit by year and evaluated with a
 higher-order array function, so the scoring of units stays inside the JVM.
 """
@@ -72,13 +72,27 @@ def facet_weights(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"grp": grp, "w1": [w[0] for w in weights], "w2": [w[1] for w in weights]})
 
 
-def frontier(points: DataFrame, group: str, r1: str, r2: str, entity: str, buckets: int = 64) -> DataFrame:
-    """Per group, the array of facet weights ``array<struct<w1, w2>>`` of its frontier."""
+def _partition_hulls(batches):
+    """Running hull per group over one partition's Arrow batches; memory stays at one batch plus hulls."""
+    hulls: dict = {}
+    for pdf in batches:
+        for grp, part in pdf.groupby("grp", sort=False, dropna=False):
+            prev = hulls.get(grp)
+            hulls[grp] = hull_points(part if prev is None else pd.concat([prev, part], ignore_index=True))
+    for hull in hulls.values():
+        yield hull
+
+
+def frontier(points: DataFrame, group: str, r1: str, r2: str) -> DataFrame:
+    """Per group, the array of facet weights ``array<struct<w1, w2>>`` of its frontier.
+
+    Each input partition first reduces itself to its hull per group (no
+    shuffle); only those few candidates are shuffled by group for the final hull.
+    """
     base = points.select(F.col(group).alias("grp"), F.col(r1).cast("double").alias("r1"),
-                         F.col(r2).cast("double").alias("r2"), F.col(entity).alias("_e"))
-    salted = base.withColumn("_salt", F.pmod(F.xxhash64("_e"), F.lit(buckets))).drop("_e")
+                         F.col(r2).cast("double").alias("r2"))
     schema = "grp " + points.schema[group].dataType.simpleString() + ", r1 double, r2 double"
-    local = salted.groupBy("grp", "_salt").applyInPandas(lambda pdf: hull_points(pdf), schema)
+    local = base.mapInPandas(_partition_hulls, schema)
     weights = local.groupBy("grp").applyInPandas(
         facet_weights, "grp " + points.schema[group].dataType.simpleString() + ", w1 double, w2 double"
     )

@@ -26,7 +26,7 @@ def frontier_units(cc: DataFrame) -> DataFrame:
 
 def frontier_efficiency(cc: DataFrame) -> DataFrame:
     units = frontier_units(cc)
-    facets = frontier(units, "ano", "p1", "p2", "id_municipio")
+    facets = frontier(units, "ano", "p1", "p2")
     scored = units.join(facets, "ano").select(
         "id_municipio", "ano", snap_to_one(efficiency(F.col("facets"), F.col("p1"), F.col("p2"))).alias("efficiency")
     )
@@ -56,7 +56,7 @@ def frontier_productivity_change(
     units = frontier_units(complete_cases(S.Sources(spark, root))).filter(
         F.col("ano").isin(base_year, later_year)
     )
-    facets = frontier(units, "ano", "p1", "p2", "id_municipio")
+    facets = frontier(units, "ano", "p1", "p2")
     other = F.when(F.col("ano") == base_year, F.lit(later_year)).otherwise(F.lit(base_year))
     own = units.join(facets, "ano").select(
         "id_municipio", "ano", snap_to_one(efficiency(F.col("facets"), F.col("p1"), F.col("p2"))).alias("own")

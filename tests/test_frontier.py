@@ -75,7 +75,7 @@ def test_productivity_change_is_one_for_an_unchanged_panel(spark):
     cc = _panel(spark, rows)
     units = EF.frontier_units(cc)
     assert units.count() == 80
-    facets = EF.frontier(units, "ano", "p1", "p2", "id_municipio").collect()
+    facets = EF.frontier(units, "ano", "p1", "p2").collect()
     assert len(facets) == 2 and facets[0].facets and sorted(facets[0].facets) == sorted(facets[1].facets)
 
 
