@@ -12,11 +12,25 @@ def _null_columns(fields) -> list:
     return [F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
 
 
+# Largest dimension (in rows) that is shipped whole to every task instead of shuffled.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows; otherwise leave it to a shuffle join.
+
+    Counting a Parquet table reads only row-group metadata.  Above the limit the
+    join stays a sort-merge join, which adaptive execution may still convert.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def attach(
     spine: DataFrame,
     facts: list[DataFrame],
     keys: list[str],
     dimensions: list[tuple[DataFrame, list[str]]] | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join facts (on ``keys``) and dimensions (on their own keys) onto a spine.
 
@@ -28,7 +42,9 @@ def attach(
     The fact joins share one key list, so after the first exchange the joined
     rows stay hash-partitioned on those keys and only the facts are shuffled.
     Adaptive execution turns joins with small sides into broadcasts at run time
-    and splits skewed partitions.
+    and splits skewed partitions.  Dimensions (keyed on fewer columns) are
+    broadcast when a row count shows they are small, so the joined rows are not
+    shuffled again for them.
     """
     dimensions = dimensions or []
     all_keys = list(dict.fromkeys(keys + [k for _, ks in dimensions for k in ks]))
@@ -42,7 +58,7 @@ def attach(
         joined = joined.join(fact, on=keys, how="left")
         added += [f for f in fact.schema.fields if f.name not in keys]
     for dim, dim_keys in dimensions:
-        joined = joined.join(dim, on=dim_keys, how="left")
+        joined = joined.join(broadcast_if_small(dim, max_broadcast_rows), on=dim_keys, how="left")
         added += [f for f in dim.schema.fields if f.name not in dim_keys]
 
     filled = unkeyed.select(*spine.columns, *_null_columns(added))
