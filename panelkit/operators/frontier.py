@@ -48,15 +48,14 @@ def _upper_right_chain(r1: np.ndarray, r2: np.ndarray) -> np.ndarray:
     return np.array(chain, dtype=int)
 
 
-def hull_points(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Rows of ``pdf`` (columns group, r1, r2) on its upper-right hull."""
+def hull_points(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    """Rows of ``pdf`` (group keys, r1, r2) on its upper-right hull."""
     idx = _upper_right_chain(pdf["r1"].to_numpy(float), pdf["r2"].to_numpy(float))
-    return pdf.iloc[idx][["grp", "r1", "r2"]]
+    return pdf.iloc[idx][[*keys, "r1", "r2"]]
 
 
-def facet_weights(pdf: pd.DataFrame) -> pd.DataFrame:
+def facet_weights(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     """Dual vertices (w1, w2) of one group's hull: the facets theta is maximised over."""
-    grp = pdf["grp"].iloc[0]
     r1, r2 = pdf["r1"].to_numpy(float), pdf["r2"].to_numpy(float)
     chain = _upper_right_chain(r1, r2)
     weights = []
@@ -69,36 +68,42 @@ def facet_weights(pdf: pd.DataFrame) -> pd.DataFrame:
         det = r1[a] * r2[b] - r2[a] * r1[b]
         if det != 0:
             weights.append(((r2[b] - r2[a]) / det, (r1[a] - r1[b]) / det))
-    return pd.DataFrame({"grp": grp, "w1": [w[0] for w in weights], "w2": [w[1] for w in weights]})
+    out = pd.DataFrame({"w1": [w[0] for w in weights], "w2": [w[1] for w in weights]})
+    for k in keys:
+        out.insert(len(out.columns) - 2, k, pdf[k].iloc[0])
+    return out
 
 
-def _partition_hulls(batches):
+def _partition_hulls(keys: list[str]):
     """Running hull per group over one partition's Arrow batches; memory stays at one batch plus hulls."""
-    hulls: dict = {}
-    for pdf in batches:
-        for grp, part in pdf.groupby("grp", sort=False, dropna=False):
-            prev = hulls.get(grp)
-            hulls[grp] = hull_points(part if prev is None else pd.concat([prev, part], ignore_index=True))
-    for hull in hulls.values():
-        yield hull
 
+    def run(batches):
+        hulls: dict = {}
+        for pdf in batches:
+            for grp, part in pdf.groupby(keys, sort=False, dropna=False):
+                prev = hulls.get(grp)
+                hulls[grp] = hull_points(part if prev is None else pd.concat([prev, part], ignore_index=True), keys)
+        yield from hulls.values()
 
-def frontier(points: DataFrame, group: str, r1: str, r2: str) -> DataFrame:
+    return run
+
+
+def frontier(points: DataFrame, group: str | list[str], r1: str, r2: str) -> DataFrame:
     """Per group, the array of facet weights ``array<struct<w1, w2>>`` of its frontier.
 
-    Each input partition first reduces itself to its hull per group (no
-    shuffle); only those few candidates are shuffled by group for the final hull.
+    ``group`` names one or more key columns (a NULL key value forms its own
+    group).  Each input partition first reduces itself to its hull per group
+    (no shuffle); only those few candidates are shuffled by group for the
+    final hull, so a group holding most units never gathers them in one task.
     """
-    base = points.select(F.col(group).alias("grp"), F.col(r1).cast("double").alias("r1"),
-                         F.col(r2).cast("double").alias("r2"))
-    schema = "grp " + points.schema[group].dataType.simpleString() + ", r1 double, r2 double"
-    local = base.mapInPandas(_partition_hulls, schema)
-    weights = local.groupBy("grp").applyInPandas(
-        facet_weights, "grp " + points.schema[group].dataType.simpleString() + ", w1 double, w2 double"
-    )
-    return weights.groupBy("grp").agg(F.collect_list(F.struct("w1", "w2")).alias("facets")).withColumnRenamed(
-        "grp", group
+    keys = [group] if isinstance(group, str) else list(group)
+    key_ddl = ", ".join(f"{k} {points.schema[k].dataType.simpleString()}" for k in keys)
+    base = points.select(*keys, F.col(r1).cast("double").alias("r1"), F.col(r2).cast("double").alias("r2"))
+    local = base.mapInPandas(_partition_hulls(keys), f"{key_ddl}, r1 double, r2 double")
+    weights = local.groupBy(*keys).applyInPandas(
+        lambda pdf: facet_weights(pdf, keys), f"{key_ddl}, w1 double, w2 double"
     )
+    return weights.groupBy(*keys).agg(F.collect_list(F.struct("w1", "w2")).alias("facets"))
 
 
 def efficiency(facets: Column, p1: Column, p2: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,34 +16,61 @@ def frontier_units(cc: DataFrame) -> DataFrame:
     """Per year, ids with exactly one complete-case row, positive spending and some score."""
     one = cc.filter(F.col("id_municipio").isNotNull()).groupBy("id_municipio", "ano").agg(
         F.count(F.lit(1)).alias("_n"),
+        F.first("sigla_uf").alias("sigla_uf"),
         F.first("gasto_por_aluno").alias("x"),
         F.first("ideb_iniciais").alias("y1"),
         F.first("ideb_finais").alias("y2"),
     )
     units = one.filter((F.col("_n") == 1) & (F.col("x") > 0) & ((F.col("y1") != 0) | (F.col("y2") != 0)))
     return units.select(
-        "id_municipio", "ano", "x", "y1", "y2", (F.col("y1") / F.col("x")).alias("p1"), (F.col("y2") / F.col("x")).alias("p2")
+        "id_municipio", "sigla_uf", "ano", "x", "y1", "y2", (F.col("y1") / F.col("x")).alias("p1"), (F.col("y2") / F.col("x")).alias("p2")
     )
 
 
-def frontier_efficiency(cc: DataFrame) -> DataFrame:
+def frontier_efficiency(cc: DataFrame, by: tuple[str, ...] = ("ano",)) -> DataFrame:
+    """Each unit's efficiency against the frontier of its group (``by``), and its group's other frontier units.
+
+    Groups are matched null-safely, so units with a NULL key (a missing state)
+    are scored against each other rather than dropped.
+    """
+    keys = list(by)
     units = frontier_units(cc)
-    facets = frontier(units, "ano", "p1", "p2")
-    scored = units.join(facets, "ano").select(
-        "id_municipio", "ano", snap_to_one(efficiency(F.col("facets"), F.col("p1"), F.col("p2"))).alias("efficiency")
+    facets = frontier(units, keys, "p1", "p2").select(*[F.col(k).alias(f"_g_{k}") for k in keys], "facets")
+    same_group = reduce(lambda a, b: a & b, [units[k].eqNullSafe(facets[f"_g_{k}"]) for k in keys])
+    scored = units.join(facets, same_group).select(
+        "id_municipio", "sigla_uf", "ano",
+        snap_to_one(efficiency(F.col("facets"), F.col("p1"), F.col("p2"))).alias("efficiency"),
     )
-    on_frontier = scored.groupBy("ano").agg(F.count_if(F.col("efficiency") == 1.0).alias("_front"))
-    return scored.join(on_frontier, "ano").select(
+    per_group = scored.groupBy(*keys).agg(
+        F.count_if(F.col("efficiency") == 1.0).alias("_front"), F.count(F.lit(1)).alias("units")
+    ).select(*[F.col(k).alias(f"_g_{k}") for k in keys], "_front", "units")
+    in_group = reduce(lambda a, b: a & b, [scored[k].eqNullSafe(per_group[f"_g_{k}"]) for k in keys])
+    return scored.join(per_group, in_group).select(
         "id_municipio",
+        "sigla_uf",
         "ano",
         "efficiency",
         (F.col("_front") - F.when(F.col("efficiency") == 1.0, 1).otherwise(0)).cast("bigint").alias("peers"),
+        "units",
     )
 
 
 def frontier_efficiency_scores(spark: SparkSession, root: str) -> DataFrame:
     """Input-oriented constant-returns efficiency of each complete-case municipality per study year."""
-    return frontier_efficiency(complete_cases(S.Sources(spark, root)))
+    return frontier_efficiency(complete_cases(S.Sources(spark, root))).select(
+        "id_municipio", "ano", "efficiency", "peers"
+    )
+
+
+def state_frontier_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Efficiency of each complete-case municipality against its own state's frontier in each study year.
+
+    Within-state scores compare a municipality only with peers that share its
+    state's funding rules; ``peers`` counts the other municipalities on that
+    state frontier and ``units`` the municipalities scored in the state-year.
+    A state score is never below the national score of the same unit.
+    """
+    return frontier_efficiency(complete_cases(S.Sources(spark, root)), by=("sigla_uf", "ano"))
 
 
 def frontier_productivity_change(

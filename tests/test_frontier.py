@@ -31,13 +31,13 @@ def brute_theta(points, o):
     return best
 
 
-def _panel(spark, rows):
+def _panel(spark, rows, states=None):
     cols = list(S.PANEL_COLUMNS)
     data = []
     for i, (ano, x, y1, y2) in enumerate(rows):
         r = dict.fromkeys(cols)
-        r.update(id_municipio=f"{1000000 + i % 40}", sigla_uf="AA", ano=ano, gasto_por_aluno=x,
-                 ideb_iniciais=y1, ideb_finais=y2)
+        r.update(id_municipio=f"{1000000 + i % 40}", sigla_uf=states[i % 40] if states else "AA", ano=ano,
+                 gasto_por_aluno=x, ideb_iniciais=y1, ideb_finais=y2)
         data.append(tuple(r[c] for c in cols))
     return spark.createDataFrame(data, S.PANEL_DDL)
 
@@ -67,6 +67,34 @@ def test_efficiency_matches_brute_force(spark):
         assert len([k for k in got if k[1] == year]) == len(units)
 
 
+def test_state_frontiers_match_brute_force_per_state(spark):
+    rng = random.Random(17)
+    # Three states of very different size and a group of municipalities without a state.
+    states = ["AA"] * 22 + ["BB"] * 10 + ["CC"] * 1 + [None] * 7
+    rows = [(year, round(rng.uniform(500, 9000), 2), round(rng.uniform(0, 10), 1), round(rng.uniform(0, 10), 1))
+            for year in (2017, 2019) for _ in range(40)]
+    rows[2] = (2017, 1500.0, 0.0, 4.0)
+    rows[45] = (2019, 1500.0, 0.0, 0.0)  # both outputs zero: not scored
+    got = {(r.id_municipio, r.ano): r for r in EF.frontier_efficiency(_panel(spark, rows, states), by=("sigla_uf", "ano"))
+           .collect()}
+    national = {(r.id_municipio, r.ano): r.efficiency for r in EF.frontier_efficiency(_panel(spark, rows, states)).collect()}
+    assert len(got) == len(national) == 79
+    for year in (2017, 2019):
+        for state in ("AA", "BB", "CC", None):
+            units = [(f"{1000000 + i % 40}", x, y1, y2) for i, (a, x, y1, y2) in enumerate(rows)
+                     if a == year and states[i % 40] == state and (y1 or y2)]
+            pts = [(y1 / x, y2 / x) for _, x, y1, y2 in units]
+            thetas = [brute_theta(pts, o) for o in range(len(pts))]
+            front = {u[0] for u, t in zip(units, thetas) if abs(t - 1) < 1e-9}
+            for (uid, *_), theta in zip(units, thetas):
+                r = got[(uid, year)]
+                assert r.sigla_uf == state
+                assert r.efficiency == pytest.approx(theta, rel=1e-9)
+                assert r.peers == len(front - {uid})
+                assert r.units == len(units)
+                assert r.efficiency >= national[(uid, year)] - 1e-12
+
+
 def test_productivity_change_is_one_for_an_unchanged_panel(spark):
     rng = random.Random(9)
     base = [(round(rng.uniform(500, 9000), 2), round(rng.uniform(1, 10), 1), round(rng.uniform(1, 10), 1))
@@ -79,6 +107,21 @@ def test_productivity_change_is_one_for_an_unchanged_panel(spark):
     assert len(facets) == 2 and facets[0].facets and sorted(facets[0].facets) == sorted(facets[1].facets)
 
 
+def test_state_scores_on_study_tables_dominate_national_scores(spark, sf01):
+    state = EF.state_frontier_scores(spark, sf01)
+    national = EF.frontier_efficiency_scores(spark, sf01)
+    assert state.columns == ["id_municipio", "sigla_uf", "ano", "efficiency", "peers", "units"]
+    both = state.join(national.withColumnRenamed("efficiency", "national").drop("peers"), ["id_municipio", "ano"], "full")
+    r = both.agg(
+        F.count(F.lit(1)), F.count("efficiency"), F.count("national"),
+        F.count_if(F.col("efficiency") < F.col("national") - 1e-12), F.max("efficiency"), F.min("efficiency"),
+    ).first()
+    assert r[0] == r[1] == r[2] > 0
+    assert r[3] == 0 and r[4] == 1.0 and r[5] > 0
+    per_group = state.groupBy("sigla_uf", "ano").agg(F.count_if(F.col("efficiency") == 1.0).alias("front"))
+    assert per_group.filter(F.col("front") < 1).count() == 0
+
+
 def test_scores_on_study_tables_stay_in_range(spark, sf01):
     scores = EF.frontier_efficiency_scores(spark, sf01)
     stats = scores.groupBy("ano").agg(F.min("efficiency"), F.max("efficiency"), F.count_if(F.col("efficiency") == 1))
