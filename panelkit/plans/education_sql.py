@@ -196,3 +196,28 @@ def balanced_panel_sql(years: tuple[int, ...]) -> str:
 
 
 BALANCED_PANEL_FIVE_YEARS_SQL = balanced_panel_sql((2013, 2015, 2017, 2019, 2021))
+
+# Years in which every panel source holds rows of its slice.
+_COMMON_YEARS = """(SELECT ano FROM populacao
+    INTERSECT SELECT ano FROM pib_municipio
+    INTERSECT SELECT ano FROM despesas_funcao WHERE estagio = 'Despesas Pagas' AND conta = 'Educação'
+    INTERSECT SELECT ano FROM matriculas_etapa
+        WHERE rede = 'Municipal' AND starts_with(etapa_ensino, 'Ensino Fundamental')
+    INTERSECT SELECT ano FROM ideb_municipio WHERE ensino = 'fundamental' AND rede = 'municipal'
+    INTERSECT SELECT ano FROM indicadores_educacionais WHERE rede = 'municipal' AND localizacao = 'total')"""
+
+COMMON_YEARS_LABELS_SQL = PANEL_COMPLETENESS_LABELS_SQL.replace(f"ano IN {YEARS}", f"ano IN {_COMMON_YEARS}").replace(
+    "WHEN f.periods = 2", f"WHEN f.periods = (SELECT COUNT(*) FROM {_COMMON_YEARS})"
+)
+
+COMMON_YEARS_GOLD_SPLIT_COUNTS_SQL = f"""SELECT ano,
+       COUNT(*) FILTER (WHERE class = 'complete') AS complete_rows,
+       COUNT(DISTINCT id_municipio) FILTER (WHERE class = 'complete') AS complete_entities,
+       COUNT(*) FILTER (WHERE class = 'incomplete') AS incomplete_rows,
+       COUNT(DISTINCT id_municipio) FILTER (WHERE class = 'incomplete') AS incomplete_entities
+FROM ({COMMON_YEARS_LABELS_SQL}) WHERE class <> 'unbalanced' GROUP BY ano"""
+
+COMMON_YEARS_BALANCED_COMPLETE_CASES_SQL = (
+    f"SELECT {_PANEL_COLUMNS} FROM ({COMMON_YEARS_LABELS_SQL}) WHERE class = 'complete'"
+)
+COMMON_YEARS_INCOMPLETE_CASES_SQL = f"SELECT {_PANEL_COLUMNS} FROM ({COMMON_YEARS_LABELS_SQL}) WHERE class = 'incomplete'"

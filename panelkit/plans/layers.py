@@ -136,32 +136,42 @@ def gold_split(
     silver_path: str,
     gold_folder: str,
     years=S.STUDY_YEARS,
+    partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Split a stored silver panel into incomplete and balanced complete municipalities.
 
     Writes ``gold_data_incomplete_cases`` and ``gold_data_complete_cases`` as CSV
-    with a header and returns one row of four counts read from the written files.
-    The run fails before writing when the split does not conserve panel rows.
+    with a header (in one folder per value of ``partition_by`` when given) and
+    returns four counts read from the written files: one row, or one row per
+    value of the partition columns.  The run fails before writing when the split
+    does not conserve panel rows.
     """
-    panel = read_written(spark, silver_path).select(*S.PANEL_COLUMNS)
+    by = list(partition_by or [])
+    panel = read_written(spark, silver_path).withColumn(S.PERIOD, F.col(S.PERIOD).cast("bigint")).select(
+        *S.PANEL_COLUMNS
+    )
     labelled = label_panel(panel, years).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         C.require_conserved(C.conservation_counts(panel, labelled))
         paths = {
-            GOLD_INCOMPLETE: write_table(C.incomplete_cases(labelled), f"{gold_folder}/{GOLD_INCOMPLETE}.csv", "csv"),
+            GOLD_INCOMPLETE: write_table(
+                C.incomplete_cases(labelled), f"{gold_folder}/{GOLD_INCOMPLETE}.csv", "csv", by or None
+            ),
             GOLD_COMPLETE: write_table(
-                C.balanced_complete_cases(labelled), f"{gold_folder}/{GOLD_COMPLETE}.csv", "csv"
+                C.balanced_complete_cases(labelled), f"{gold_folder}/{GOLD_COMPLETE}.csv", "csv", by or None
             ),
         }
     finally:
         labelled.unpersist()
     schema = panel.schema
-    complete = read_written(spark, paths[GOLD_COMPLETE], "csv", schema).select("id_municipio", F.lit(True).alias("_c"))
+    complete = read_written(spark, paths[GOLD_COMPLETE], "csv", schema).select(
+        *by, "id_municipio", F.lit(True).alias("_c")
+    )
     incomplete = read_written(spark, paths[GOLD_INCOMPLETE], "csv", schema).select(
-        "id_municipio", F.lit(False).alias("_c")
+        *by, "id_municipio", F.lit(False).alias("_c")
     )
     both = complete.unionByName(incomplete)
-    return both.agg(
+    return (both.groupBy(*by) if by else both).agg(
         F.count_if(F.col("_c")).alias("complete_rows"),
         F.count_distinct(F.when(F.col("_c"), F.col("id_municipio"))).alias("complete_entities"),
         F.count_if(~F.col("_c")).alias("incomplete_rows"),
@@ -174,3 +184,31 @@ def gold_job(spark: SparkSession, root: str, out_root: str | None = None, years=
     out_root = out_root or run_folder(spark, "gold")
     silver_path = write_silver(spark, S.Sources(spark, root), f"{out_root}/silver", years=years)
     return gold_split(spark, silver_path, f"{out_root}/gold", years)
+
+
+def common_years(src) -> tuple[int, ...]:
+    """Years in which every panel source holds rows of its slice: the widest window a balanced panel can span.
+
+    Each side is a distinct set of years (combined map-side), so only a few
+    rows per task are shuffled and a handful of years reach the Spark driver.
+    """
+    slices = (E.population_rows, E.gdp_rows, E.spending_rows, E.enrolment_rows, E.score_rows, E.dropout_rows)
+    years = reduce(DataFrame.intersect, [fn(src, None).select(S.PERIOD) for fn in slices])
+    return tuple(sorted(int(r[0]) for r in years.collect() if r[0] is not None))
+
+
+def gold_window_job(spark: SparkSession, root: str, years=None, out_root: str | None = None) -> DataFrame:
+    """Silver and gold over a window of years, both stored in one folder per year.
+
+    ``years=None`` takes every year in which all panel sources hold rows (the
+    quality index, for one, is published every other year).  A municipality is
+    balanced when it is null-free and present in every year of the window.  The
+    gold CSVs are partitioned by ``ano``, so a reader of one year opens only
+    that year's files; the result holds the four counts per year, read back
+    from the written files.
+    """
+    src = S.Sources(spark, root)
+    years = tuple(sorted({int(y) for y in years})) if years is not None else common_years(src)
+    out_root = out_root or run_folder(spark, "gold_window")
+    silver_path = write_silver(spark, src, f"{out_root}/silver", years=years, partition_by=[S.PERIOD])
+    return gold_split(spark, silver_path, f"{out_root}/gold", years, partition_by=[S.PERIOD])

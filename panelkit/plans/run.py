@@ -137,6 +137,10 @@ def gold_split(spark: SparkSession, root: str) -> DataFrame:
     return L.gold_job(spark, root)
 
 
+def panel_window_gold_split(spark: SparkSession, root: str) -> DataFrame:
+    return L.gold_window_job(spark, root)
+
+
 # ---------------------------------------------------------------- stored tables
 
 

@@ -93,6 +93,26 @@ def test_gold_split_counts_and_csv_round_trip(spark, odd, scratch):
     assert header == ",".join(S.PANEL_COLUMNS)
 
 
+def _year_folders(folder):
+    return sorted(int(d.split("=", 1)[1]) for d in os.listdir(folder) if d.startswith("ano="))
+
+
+def test_window_gold_split_is_partitioned_by_year(spark, odd, scratch):
+    counts = L.gold_window_job(spark, odd, out_root=scratch)
+    assert counts.columns == ["ano", "complete_rows", "complete_entities", "incomplete_rows", "incomplete_entities"]
+    assert_same_rows(counts, Q.COMMON_YEARS_GOLD_SPLIT_COUNTS_SQL, odd)
+    panel_schema = spark.createDataFrame([], S.PANEL_DDL).schema
+    for name, sql in ((L.GOLD_COMPLETE, Q.COMMON_YEARS_BALANCED_COMPLETE_CASES_SQL),
+                      (L.GOLD_INCOMPLETE, Q.COMMON_YEARS_INCOMPLETE_CASES_SQL)):
+        folder = f"{scratch}/gold/{name}.csv"
+        assert_same_rows(sinks.read_written(spark, folder, "csv", panel_schema).select(*S.PANEL_COLUMNS), sql, odd)
+        held = sorted({r[0] for r in duckdb_rows(f"SELECT DISTINCT ano FROM ({sql})", odd)[1]})
+        assert _year_folders(folder) == held
+    window = L.common_years(S.Sources(spark, odd))
+    assert len(window) >= 2
+    assert _year_folders(f"{scratch}/silver/silver_data.parquet") == list(window)
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
 def test_layered_publish_round_trip(spark, odd, scratch, fmt):
     back = M.layered_publish(spark, odd, scratch, fmt=fmt)
