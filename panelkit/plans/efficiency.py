@@ -76,15 +76,18 @@ def state_frontier_scores(spark: SparkSession, root: str) -> DataFrame:
 def frontier_productivity_change(
     spark: SparkSession, root: str, base_year: int = 2017, later_year: int = 2019
 ) -> DataFrame:
+    """Malmquist productivity change of each complete-case municipality between two years."""
+    return productivity_change(complete_cases(S.Sources(spark, root)), base_year, later_year)
+
+
+def productivity_change(cc: DataFrame, base_year: int = 2017, later_year: int = 2019) -> DataFrame:
     """Malmquist productivity index between two years, split into efficiency and technical change.
 
     Each unit present in both years is scored against both years' frontiers:
     ``malmquist = efficiency_change x technical_change``, above 1 meaning more
     quality per unit of spending.
     """
-    units = frontier_units(complete_cases(S.Sources(spark, root))).filter(
-        F.col("ano").isin(base_year, later_year)
-    )
+    units = frontier_units(cc).filter(F.col("ano").isin(base_year, later_year))
     facets = frontier(units, "ano", "p1", "p2")
     other = F.when(F.col("ano") == base_year, F.lit(later_year)).otherwise(F.lit(base_year))
     own = units.join(facets, "ano").select(
@@ -128,7 +131,12 @@ PROFILE = ("gasto_por_aluno", "pib_per_capita", "ideb_iniciais", "ideb_finais")
 
 
 def municipality_clusters(spark: SparkSession, root: str, k: int = 5, seed: int = 11) -> DataFrame:
-    """Peer groups of complete-case municipalities by spending, wealth and quality.
+    """Peer groups of complete-case municipalities by spending, wealth and quality."""
+    return peer_clusters(complete_cases(S.Sources(spark, root)), k, seed)
+
+
+def peer_clusters(cc: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
+    """Cluster municipalities of a complete-case panel by their mean profile.
 
     A municipality's profile is the mean of its complete-case rows; profiles are
     standardised and grouped with Spark ML's distributed k-means (k-means||
@@ -139,8 +147,8 @@ def municipality_clusters(spark: SparkSession, root: str, k: int = 5, seed: int
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    cc = complete_cases(S.Sources(spark, root)).filter(F.col("id_municipio").isNotNull())
-    profiles = cc.groupBy("id_municipio").agg(
+    spark = cc.sparkSession
+    profiles = cc.filter(F.col("id_municipio").isNotNull()).groupBy("id_municipio").agg(
         F.max("sigla_uf").alias("sigla_uf"), *[F.avg(c).alias(c) for c in PROFILE]
     )
     assembled = VectorAssembler(inputCols=list(PROFILE), outputCol="_raw").transform(profiles)

@@ -12,7 +12,12 @@ from panelkit.plans import study as S
 
 def brute_theta(points, o):
     """min sum(mu) s.t. sum(mu_j r_j) >= p_o: an optimal basis uses one unit or two binding ones."""
-    p1, p2 = points[o]
+    return brute_theta_at(points, points[o])
+
+
+def brute_theta_at(points, target):
+    """The same programme for any point, also one that lies beyond the frontier of ``points``."""
+    p1, p2 = target
     best = float("inf")
     for a1, a2 in points:
         need = []
@@ -122,6 +127,63 @@ def test_state_scores_on_study_tables_dominate_national_scores(spark, sf01):
     assert per_group.filter(F.col("front") < 1).count() == 0
 
 
+def test_productivity_change_matches_brute_force(spark):
+    rng = random.Random(23)
+    base = [(round(rng.uniform(500, 9000), 2), round(rng.uniform(0.5, 10), 1), round(rng.uniform(0.5, 10), 1))
+            for _ in range(40)]
+    later = [(x * rng.uniform(0.8, 1.3), min(10.0, y1 + rng.uniform(-1, 2)), min(10.0, y2 + rng.uniform(-1, 2)))
+             for x, y1, y2 in base]
+    rows = [(2017, *v) for v in base] + [(2019, *v) for v in later]
+    rows[40 + 6] = (2019, 3000.0, 0.0, 0.0)  # not a unit in 2019, so not in the result
+    got = {r.id_municipio: r for r in EF.productivity_change(_panel(spark, rows)).collect()}
+    pts = {year: [(y1 / x, y2 / x) for a, x, y1, y2 in rows if a == year and (y1 or y2)] for year in (2017, 2019)}
+    assert len(got) == 39 and f"{1000000 + 6}" not in got
+    for i in range(40):
+        uid = f"{1000000 + i}"
+        if uid not in got:
+            continue
+        (_, x0, a1, a2), (_, x1, b1, b2) = rows[i], rows[40 + i]
+        p0, p1 = (a1 / x0, a2 / x0), (b1 / x1, b2 / x1)
+        e00, e11 = brute_theta_at(pts[2017], p0), brute_theta_at(pts[2019], p1)
+        e10, e01 = brute_theta_at(pts[2017], p1), brute_theta_at(pts[2019], p0)
+        r = got[uid]
+        assert r.efficiency_base == pytest.approx(e00, rel=1e-9)
+        assert r.efficiency_later == pytest.approx(e11, rel=1e-9)
+        assert r.efficiency_change == pytest.approx(e11 / e00, rel=1e-9)
+        assert r.technical_change == pytest.approx(((e10 / e11) * (e00 / e01)) ** 0.5, rel=1e-9)
+        assert r.malmquist == pytest.approx(r.efficiency_change * r.technical_change, rel=1e-12)
+
+
+def test_peer_clusters_separate_distinct_profiles(spark):
+    # Made-up profiles in three far-apart groups, with small noise.
+    rng = random.Random(31)
+    centres = [(1000.0, 3.0, 2.0), (5000.0, 6.0, 5.0), (9000.0, 9.0, 8.0)]
+    cols = list(S.PANEL_COLUMNS)
+    data = []
+    for i in range(30):
+        x, y1, y2 = centres[i % 3]
+        for year in (2017, 2019):
+            r = dict.fromkeys(cols)
+            r.update(id_municipio=str(2000000 + i), sigla_uf="AA", ano=year,
+                     gasto_por_aluno=x + rng.uniform(-20, 20), pib_per_capita=10_000.0 * (1 + i % 3),
+                     ideb_iniciais=y1 + rng.uniform(-0.1, 0.1), ideb_finais=y2 + rng.uniform(-0.1, 0.1))
+            data.append(tuple(r[c] for c in cols))
+    cc = spark.createDataFrame(data, S.PANEL_DDL)
+    got = EF.peer_clusters(cc, k=3, seed=3).collect()
+    assert len(got) == 30 and len({r.id_municipio for r in got}) == 30
+    by_group = {}
+    for r in got:
+        by_group.setdefault(int(r.id_municipio) % 3, set()).add(r.cluster)
+    assert all(len(c) == 1 for c in by_group.values())
+    assert len(set.union(*by_group.values())) == 3
+    means = {}
+    for row in data:
+        means.setdefault(row[0], []).append(row[cols.index("gasto_por_aluno")])
+    for r in got:
+        assert r.gasto_por_aluno == pytest.approx(sum(means[r.id_municipio]) / 2, rel=1e-12)
+        assert 0 <= r.distance < 1.0
+
+
 def test_scores_on_study_tables_stay_in_range(spark, sf01):
     scores = EF.frontier_efficiency_scores(spark, sf01)
     stats = scores.groupBy("ano").agg(F.min("efficiency"), F.max("efficiency"), F.count_if(F.col("efficiency") == 1))
