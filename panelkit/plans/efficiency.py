@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.frontier import efficiency, frontier, snap_to_one
+from panelkit.operators.panel import broadcast_if_small
+from panelkit.operators.regression import least_squares
 from panelkit.plans import study as S
 from panelkit.plans.analysis import complete_cases
 
@@ -125,6 +127,48 @@ def productivity_change(cc: DataFrame, base_year: int = 2017, later_year: int =
     )
 
 
+# ---------------------------------------------------------------- second stage
+
+DETERMINANTS = ("log_pib_per_capita", "log_populacao", "capital")
+
+
+def determinants_design(cc: DataFrame, directory: DataFrame, years=S.STUDY_YEARS) -> DataFrame:
+    """One row per scored unit: its national frontier score and the regressors of the second stage.
+
+    Regressors are the logs of GDP per head and population, whether the
+    municipality is its state's capital, and one indicator per year after the
+    first.  Non-positive values have no logarithm and give NULL.
+    """
+    years = sorted(int(y) for y in years)
+    scores = frontier_efficiency(cc).select("id_municipio", "ano", "efficiency")
+    sizes = cc.filter(F.col("id_municipio").isNotNull()).groupBy("id_municipio", "ano").agg(
+        F.count(F.lit(1)).alias("_n"), F.first("populacao").alias("_pop"), F.first("pib_per_capita").alias("_gdp")
+    ).filter(F.col("_n") == 1)
+    capitals = directory.select("id_municipio", F.col("capital_uf").cast("double").alias("capital"))
+    joined = scores.join(sizes, ["id_municipio", "ano"]).join(broadcast_if_small(capitals), "id_municipio", "left")
+    return joined.select(
+        "id_municipio",
+        "ano",
+        "efficiency",
+        F.when(F.col("_gdp") > 0, F.log(F.col("_gdp"))).alias("log_pib_per_capita"),
+        F.when(F.col("_pop") > 0, F.log(F.col("_pop").cast("double"))).alias("log_populacao"),
+        "capital",
+        *[(F.col("ano") == y).cast("double").alias(f"year_{y}") for y in years[1:]],
+    )
+
+
+def efficiency_determinants(spark: SparkSession, root: str, years=S.STUDY_YEARS) -> DataFrame:
+    """Second stage of the efficiency study: least squares of the frontier score on wealth, size and capital status.
+
+    Pooled over the study years with a year indicator; one row per term with
+    its coefficient, standard error, t value, the rows used and R^2.
+    """
+    src = S.Sources(spark, root)
+    design = determinants_design(complete_cases(src), src[S.DIRECTORY], years)
+    later = [f"year_{y}" for y in sorted(int(y) for y in years)[1:]]
+    return least_squares(design, "efficiency", [*DETERMINANTS, *later])
+
+
 # ---------------------------------------------------------------- peer clusters
 
 PROFILE = ("gasto_por_aluno", "pib_per_capita", "ideb_iniciais", "ideb_finais")

@@ -189,3 +189,56 @@ def test_scores_on_study_tables_stay_in_range(spark, sf01):
     stats = scores.groupBy("ano").agg(F.min("efficiency"), F.max("efficiency"), F.count_if(F.col("efficiency") == 1))
     for r in stats.collect():
         assert r[1] > 0 and r[2] == 1.0 and r[3] >= 1
+
+
+def _numpy_fit(rows):
+    """Least squares with numpy on (y, x...) rows: coefficients, standard errors and R^2."""
+    import numpy as np
+
+    y = np.array([r[0] for r in rows])
+    x = np.column_stack([np.ones(len(rows))] + [np.array([r[i] for r in rows]) for i in range(1, len(rows[0]))])
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    resid = y - x @ beta
+    sigma2 = resid @ resid / (len(rows) - x.shape[1])
+    se = np.sqrt(np.diag(sigma2 * np.linalg.inv(x.T @ x)))
+    r2 = 1 - (resid @ resid) / ((y - y.mean()) @ (y - y.mean()))
+    return beta, se, r2
+
+
+def test_least_squares_matches_numpy_and_skips_degenerate_regressors(spark):
+    from panelkit.operators.regression import least_squares
+
+    rng = random.Random(41)
+    data = []
+    for _ in range(200):
+        a, b = rng.uniform(-5, 5), rng.uniform(100, 200)
+        data.append((1.5 + 2.0 * a - 0.25 * b + rng.gauss(0, 0.5), a, b, 7.0, 2 * a))
+    data += [(None, 1.0, 150.0, 7.0, 2.0), (1.0, float("nan"), 150.0, 7.0, 2.0)]  # skipped rows
+    df = spark.createDataFrame(data, "y double, a double, b double, flat double, twice_a double")
+    got = {r.term: r for r in least_squares(df, "y", ["a", "b", "flat", "twice_a"]).collect()}
+    beta, se, r2 = _numpy_fit([(y, a, b) for y, a, b, *_ in data[:200]])
+    for term, i in (("intercept", 0), ("a", 1), ("b", 2)):
+        assert got[term].coefficient == pytest.approx(beta[i], rel=1e-8, abs=1e-10)
+        assert got[term].std_error == pytest.approx(se[i], rel=1e-8)
+        assert got[term].n == 200 and got[term].r2 == pytest.approx(r2, rel=1e-10)
+    for term in ("flat", "twice_a"):
+        assert got[term].coefficient is None and got[term].std_error is None
+
+
+def test_efficiency_determinants_match_numpy_on_the_design(spark, sf01):
+    src = S.Sources(spark, sf01)
+    design = EF.determinants_design(EF.complete_cases(src), src[S.DIRECTORY])
+    cols = ["efficiency", "log_pib_per_capita", "log_populacao", "capital", "year_2019"]
+    rows = [tuple(r[c] for c in cols) for r in design.collect()]
+    rows = [r for r in rows if all(v is not None for v in r)]
+    got = {r.term: r for r in EF.efficiency_determinants(spark, sf01).collect()}
+    varied = [i for i in range(1, len(cols)) if len({r[i] for r in rows}) > 1]
+    beta, se, r2 = _numpy_fit([(r[0], *[r[i] for i in varied]) for r in rows])
+    assert got["intercept"].n == len(rows) > 10
+    assert got["intercept"].coefficient == pytest.approx(beta[0], rel=1e-7, abs=1e-9)
+    for pos, i in enumerate(varied, start=1):
+        assert got[cols[i]].coefficient == pytest.approx(beta[pos], rel=1e-7, abs=1e-9)
+        assert got[cols[i]].std_error == pytest.approx(se[pos], rel=1e-7)
+    for i in set(range(1, len(cols))) - set(varied):
+        assert got[cols[i]].coefficient is None
+    assert got["intercept"].r2 == pytest.approx(r2, rel=1e-8)
