@@ -1,4 +1,4 @@
-"""Sources and sinks: table scans, stored JSON documents, layered writes."""
+"""Sources and sinks: table scans, SQL over source tables, stored JSON documents, layered writes."""
 
 from panelkit.sources.sinks import (
     FORMATS,
@@ -9,6 +9,7 @@ from panelkit.sources.sinks import (
     write_layer,
     write_table,
 )
+from panelkit.sources.sql import register_tables, sql_source
 from panelkit.sources.storage import run_folder, shared_folder
 from panelkit.sources.tables import read_source, read_sources, table_path
 
@@ -20,8 +21,10 @@ __all__ = [
     "read_source",
     "read_sources",
     "read_written",
+    "register_tables",
     "run_folder",
     "shared_folder",
+    "sql_source",
     "table_path",
     "write_layer",
     "write_table",
