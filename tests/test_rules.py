@@ -207,3 +207,28 @@ def test_hand_made_bronze_enrolment_is_unvalidated(hand_made):
     assert bronze[("05", "BA", 2019)] == 70
     assert bronze[("07", "BA", 2019)] == -5
     assert bronze[("21", "SE", 2019)] == 10
+
+
+# ---------------------------------------------------------------- nested responses
+
+# A made-up response: two variables, the first with two results; ids 98 and 99 lie outside the
+# first result of the first variable.
+RESPONSE_BODY = """[
+  {"resultados": [
+    {"series": [
+      {"localidade": {"id": "01", "nome": "São Exemplo"}, "extra": 1},
+      {"localidade": {"id": "02", "nome": "Vila d'Água"}},
+      {"localidade": {"id": "02", "nome": "Vila d'Água"}}
+    ]},
+    {"series": [{"localidade": {"id": "98", "nome": "Second result"}}]}
+  ]},
+  {"resultados": [{"series": [{"localidade": {"id": "99", "nome": "Second variable"}}]}]}
+]"""
+
+
+def test_flatten_names_reads_first_result_of_first_variable(spark):
+    from panelkit.plans.names import flatten_names
+
+    docs = spark.createDataFrame([(RESPONSE_BODY,), ("[]",), ("not json",), (None,)], "corpo string")
+    got = Counter(tuple(r) for r in flatten_names(docs).collect())
+    assert got == Counter({("01", "São Exemplo"): 1, ("02", "Vila d'Água"): 2})
