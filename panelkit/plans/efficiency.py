@@ -1,4 +1,9 @@
-"""Efficiency of municipal education spending: DEA scores, productivity change, peer clusters."""
+"""Efficiency of municipal education spending.
+
+DEA scores against the national frontier of a year or a state's own frontier,
+productivity change between years, a second-stage regression of the scores and
+peer clusters.
+"""
 
 from __future__ import annotations
 
@@ -25,7 +30,14 @@ def frontier_units(cc: DataFrame) -> DataFrame:
     )
     units = one.filter((F.col("_n") == 1) & (F.col("x") > 0) & ((F.col("y1") != 0) | (F.col("y2") != 0)))
     return units.select(
-        "id_municipio", "sigla_uf", "ano", "x", "y1", "y2", (F.col("y1") / F.col("x")).alias("p1"), (F.col("y2") / F.col("x")).alias("p2")
+        "id_municipio",
+        "sigla_uf",
+        "ano",
+        "x",
+        "y1",
+        "y2",
+        (F.col("y1") / F.col("x")).alias("p1"),
+        (F.col("y2") / F.col("x")).alias("p2"),
     )
 
 
