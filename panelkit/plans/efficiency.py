@@ -25,6 +25,7 @@ def frontier_units(cc: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
         F.first("sigla_uf").alias("sigla_uf"),
         F.first("gasto_por_aluno").alias("x"),
+        F.first("gastos_educacao").alias("spending"),
         F.first("ideb_iniciais").alias("y1"),
         F.first("ideb_finais").alias("y2"),
     )
@@ -34,6 +35,7 @@ def frontier_units(cc: DataFrame) -> DataFrame:
         "sigla_uf",
         "ano",
         "x",
+        "spending",
         "y1",
         "y2",
         (F.col("y1") / F.col("x")).alias("p1"),
@@ -41,18 +43,19 @@ def frontier_units(cc: DataFrame) -> DataFrame:
     )
 
 
-def frontier_efficiency(cc: DataFrame, by: tuple[str, ...] = ("ano",)) -> DataFrame:
+def frontier_efficiency(cc: DataFrame, by: tuple[str, ...] = ("ano",), carry: tuple[str, ...] = ()) -> DataFrame:
     """Each unit's efficiency against the frontier of its group (``by``), and its group's other frontier units.
 
     Groups are matched null-safely, so units with a NULL key (a missing state)
-    are scored against each other rather than dropped.
+    are scored against each other rather than dropped.  ``carry`` names unit
+    columns (``x``, ``spending``, ...) to keep beside the score.
     """
     keys = list(by)
     units = frontier_units(cc)
     facets = frontier(units, keys, "p1", "p2").select(*[F.col(k).alias(f"_g_{k}") for k in keys], "facets")
     same_group = reduce(lambda a, b: a & b, [units[k].eqNullSafe(facets[f"_g_{k}"]) for k in keys])
     scored = units.join(facets, same_group).select(
-        "id_municipio", "sigla_uf", "ano",
+        "id_municipio", "sigla_uf", "ano", *carry,
         snap_to_one(efficiency(F.col("facets"), F.col("p1"), F.col("p2"))).alias("efficiency"),
     )
     per_group = scored.groupBy(*keys).agg(
@@ -66,6 +69,7 @@ def frontier_efficiency(cc: DataFrame, by: tuple[str, ...] = ("ano",)) -> DataFr
         "efficiency",
         (F.col("_front") - F.when(F.col("efficiency") == 1.0, 1).otherwise(0)).cast("bigint").alias("peers"),
         "units",
+        *carry,
     )
 
 
@@ -139,6 +143,31 @@ def productivity_change(cc: DataFrame, base_year: int = 2017, later_year: int =
     )
 
 
+def spending_targets(cc: DataFrame) -> DataFrame:
+    """Per scored unit and year, the spending per student that would put it on its year's frontier.
+
+    With one input and constant returns the frontier projection is radial: the
+    target is ``efficiency x gasto_por_aluno`` at unchanged scores, and
+    ``(1 - efficiency)`` of the unit's education spending is its potential saving.
+    """
+    scored = frontier_efficiency(cc, carry=("x", "spending"))
+    return scored.select(
+        "id_municipio",
+        "sigla_uf",
+        "ano",
+        "efficiency",
+        F.col("x").alias("gasto_por_aluno"),
+        (F.col("efficiency") * F.col("x")).alias("target_gasto_por_aluno"),
+        F.col("spending").alias("gastos_educacao"),
+        ((F.lit(1.0) - F.col("efficiency")) * F.col("spending")).alias("potential_savings"),
+    )
+
+
+def frontier_spending_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Target spending per student and potential savings of each complete-case municipality per study year."""
+    return spending_targets(complete_cases(S.Sources(spark, root)))
+
+
 # ---------------------------------------------------------------- second stage
 
 DETERMINANTS = ("log_pib_per_capita", "log_populacao", "capital")

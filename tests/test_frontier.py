@@ -100,6 +100,26 @@ def test_state_frontiers_match_brute_force_per_state(spark):
                 assert r.efficiency >= national[(uid, year)] - 1e-12
 
 
+def test_spending_targets_project_units_onto_the_frontier(spark):
+    rng = random.Random(13)
+    rows = [(2019, round(rng.uniform(500, 9000), 2), round(rng.uniform(0, 10), 1), round(rng.uniform(0, 10), 1))
+            for _ in range(40)]
+    panel = _panel(spark, rows).withColumn("gastos_educacao", (F.col("gasto_por_aluno") * 100).cast("bigint"))
+    got = {r.id_municipio: r for r in EF.spending_targets(panel).collect()}
+    units = [(f"{1000000 + i}", x, y1, y2) for i, (_, x, y1, y2) in enumerate(rows) if y1 or y2]
+    pts = [(y1 / x, y2 / x) for _, x, y1, y2 in units]
+    assert set(got) == {u[0] for u in units}
+    for o, (uid, x, y1, y2) in enumerate(units):
+        theta = brute_theta(pts, o)
+        r = got[uid]
+        assert r.target_gasto_por_aluno == pytest.approx(theta * x, rel=1e-9)
+        assert r.gastos_educacao == int(x * 100)
+        assert r.potential_savings == pytest.approx((1 - theta) * int(x * 100), rel=1e-9, abs=1e-6)
+        # The target spends as little as the frontier allows: scores are reachable at the target cost.
+        assert brute_theta(pts + [(y1 / r.target_gasto_por_aluno, y2 / r.target_gasto_por_aluno)], len(pts)) == (
+            pytest.approx(1.0, rel=1e-9))
+
+
 def test_productivity_change_is_one_for_an_unchanged_panel(spark):
     rng = random.Random(9)
     base = [(round(rng.uniform(500, 9000), 2), round(rng.uniform(1, 10), 1), round(rng.uniform(1, 10), 1))
