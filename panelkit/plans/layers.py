@@ -189,11 +189,12 @@ def gold_job(spark: SparkSession, root: str, out_root: str | None = None, years=
 def common_years(src) -> tuple[int, ...]:
     """Years in which every panel source holds rows of its slice: the widest window a balanced panel can span.
 
-    Each side is a distinct set of years (combined map-side), so only a few
-    rows per task are shuffled and a handful of years reach the Spark driver.
+    Each side is reduced to its distinct years first (combined map-side), so
+    the intersection joins a few rows per source instead of shuffling every
+    row by year, and only a handful of years reach the Spark driver.
     """
     slices = (E.population_rows, E.gdp_rows, E.spending_rows, E.enrolment_rows, E.score_rows, E.dropout_rows)
-    years = reduce(DataFrame.intersect, [fn(src, None).select(S.PERIOD) for fn in slices])
+    years = reduce(DataFrame.intersect, [fn(src, None).select(S.PERIOD).distinct() for fn in slices])
     return tuple(sorted(int(r[0]) for r in years.collect() if r[0] is not None))
 
 
