@@ -168,6 +168,26 @@ def frontier_spending_targets(spark: SparkSession, root: str) -> DataFrame:
     return spending_targets(complete_cases(S.Sources(spark, root)))
 
 
+def state_spending_savings(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and study year: scored municipalities, those below the frontier, and their potential savings.
+
+    Sums of the per-municipality targets (a map-side combined aggregation, so a
+    large state ships one partial row per task); ``savings_share`` is the part
+    of the state's education spending that the frontier says could be saved.
+    """
+    targets = spending_targets(complete_cases(S.Sources(spark, root)))
+    summary = targets.groupBy("sigla_uf", "ano").agg(
+        F.count(F.lit(1)).alias("units"),
+        F.count_if(F.col("efficiency") < 1.0).alias("below_frontier"),
+        F.sum("gastos_educacao").alias("gastos_educacao"),
+        F.sum("potential_savings").alias("potential_savings"),
+    )
+    return summary.withColumn(
+        "savings_share",
+        F.when(F.col("gastos_educacao") > 0, F.col("potential_savings") / F.col("gastos_educacao")),
+    )
+
+
 # ---------------------------------------------------------------- second stage
 
 DETERMINANTS = ("log_pib_per_capita", "log_populacao", "capital")

@@ -204,6 +204,21 @@ def test_peer_clusters_separate_distinct_profiles(spark):
         assert 0 <= r.distance < 1.0
 
 
+def test_state_savings_add_up_the_municipal_targets(spark, sf01):
+    targets = EF.frontier_spending_targets(spark, sf01).collect()
+    want = {}
+    for r in targets:
+        u, below, spent, saved = want.get((r.sigla_uf, r.ano), (0, 0, 0, 0.0))
+        want[(r.sigla_uf, r.ano)] = (u + 1, below + (r.efficiency < 1.0), spent + r.gastos_educacao, saved + r.potential_savings)
+    got = {(r.sigla_uf, r.ano): r for r in EF.state_spending_savings(spark, sf01).collect()}
+    assert set(got) == set(want) and want
+    for key, (units, below, spent, saved) in want.items():
+        r = got[key]
+        assert (r.units, r.below_frontier, r.gastos_educacao) == (units, below, spent)
+        assert r.potential_savings == pytest.approx(saved, rel=1e-9, abs=1e-6)
+        assert r.savings_share == pytest.approx(saved / spent, rel=1e-9, abs=1e-12)
+
+
 def test_scores_on_study_tables_stay_in_range(spark, sf01):
     scores = EF.frontier_efficiency_scores(spark, sf01)
     stats = scores.groupBy("ano").agg(F.min("efficiency"), F.max("efficiency"), F.count_if(F.col("efficiency") == 1))
