@@ -6,7 +6,7 @@ stay small; a longer text forms a chunk of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -84,6 +84,18 @@ def sums_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
+def keep_texts(docs: DataFrame, decide: Callable[[list[str]], np.ndarray], text: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text ``decide`` accepts; NULL counts as empty."""
+    at = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [np.zeros(0, bool), *(decide(some) for _, some in text_chunks(batch[at]))]
+            yield batch.filter(pa.array(np.concatenate(kept)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def sample_texts(rows: DataFrame, group: str, limit: int, text: str = "text") -> DataFrame:
     """At most ``limit`` different texts of each group, those with the smallest hashes, one row each."""
     marked = rows.where(F.col(text).isNotNull() & F.col(group).isNotNull()).withColumn("_hash", F.xxhash64(text))

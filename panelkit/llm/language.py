@@ -120,33 +120,41 @@ def train(labelled: DataFrame, sample: int = 800) -> LanguageModel:
     return LanguageModel(languages, weights.astype(np.float32), float(min(losses, key=losses.get)))
 
 
+def languages(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text."""
+    letters = np.array([any(map(str.isalpha, t)) for t in texts])
+    if not model.languages:
+        return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    all_grams, starts = grams(texts)
+    sums = sum(hashed.sums_by_text(model.weights[row], starts) for row in all_grams)
+    scores = sums / (ORDERS * np.diff(starts))[:, None] + model.weights[WIDTH]
+    chances = hashed.softmax(scores / model.temperature)
+    best = np.where(letters, chances.argmax(axis=1), len(model.languages))
+    return np.array([*model.languages, UNDETERMINED], object)[best], np.where(letters, chances.max(axis=1), 0.0)
+
+
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, lang_pred, score) of every row; ``score`` is the calibrated probability of the language.
 
     A text that is NULL or has no letter gets ``und`` and score 0; so does every
     text if the model knows no language.  Equal scores go to the first language by
-    name.  Other columns are not read.
+    name.  Rows with NULL or repeated ids are kept as they are; other columns are
+    not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
             for first, some in hashed.text_chunks(batch[1]):
-                all_grams, starts = grams(some)
-                sums = sum(hashed.sums_by_text(model.weights[row], starts) for row in all_grams)
-                scores = sums / (ORDERS * np.diff(starts))[:, None] + model.weights[WIDTH]
-                letters = np.array([any(map(str.isalpha, t)) for t in some])
-                if model.languages:
-                    chances = hashed.softmax(scores / model.temperature)
-                    best = np.where(letters, chances.argmax(axis=1), len(model.languages))
-                    score = np.where(letters, chances.max(axis=1), 0.0)
-                else:
-                    best, score = np.zeros(len(some), int), np.zeros(len(some))
-                yield pa.record_batch(
-                    [batch[0].slice(first, len(some)), pa.array(names[best], pa.string()), pa.array(score)],
-                    ["id", "lang_pred", "score"],
-                )
+                names, scores = languages(some, model)
+                columns = [batch[0].slice(first, len(some)), pa.array(names, pa.string()), pa.array(scores)]
+                yield pa.record_batch(columns, ["id", "lang_pred", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+
+
+def keep_determined(docs: DataFrame) -> DataFrame:
+    """The documents whose text has a language, by a model learned from the labelled ones among them."""
+    model = train(docs)
+    return hashed.keep_texts(docs, lambda texts: languages(texts, model)[0] != UNDETERMINED)

@@ -173,6 +173,15 @@ def train(docs: DataFrame, sample: int = 100) -> np.ndarray:
     return weights[:, 1] - weights[:, 0]
 
 
+def qualities(texts: list[str], weights: np.ndarray) -> np.ndarray:
+    """Chance from 0 to 1 that each text is good; 0 for texts without a word."""
+    grams, starts = features(texts)
+    words, again, _ = repeats(texts)
+    sums = sum(hashed.sums_by_text(weights[row], starts) for row in grams) / (ORDERS * np.diff(starts))
+    total = sums + weights[WIDTH] * again / np.maximum(words, 1) + weights[WIDTH + 1]
+    return np.where(words > 0, 1 / (1 + np.exp(-np.clip(total, -500, 500))), 0.0)
+
+
 def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, quality) of every row: the chance from 0 to 1 that a document is good.
 
@@ -183,13 +192,15 @@ def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, some in hashed.text_chunks(batch[1]):
-                grams, starts = features(some)
-                words, again, _ = repeats(some)
-                sums = sum(hashed.sums_by_text(weights[row], starts) for row in grams) / (ORDERS * np.diff(starts))
-                total = sums + weights[WIDTH] * again / np.maximum(words, 1) + weights[WIDTH + 1]
-                quality = np.where(words > 0, 1 / (1 + np.exp(-np.clip(total, -500, 500))), 0.0)
-                yield pa.record_batch([batch[0].slice(first, len(some)), pa.array(quality)], ["id", "quality"])
+                scores = pa.array(qualities(some, weights))
+                yield pa.record_batch([batch[0].slice(first, len(some)), scores], ["id", "quality"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, f"id {kind}, quality double").withColumnRenamed("id", id_col)
+
+
+def keep_good(docs: DataFrame, least: float = 0.2) -> DataFrame:
+    """The documents of at least that quality, by a scorer trained on these documents."""
+    weights = train(docs)
+    return hashed.keep_texts(docs, lambda texts: qualities(texts, weights) >= least)
