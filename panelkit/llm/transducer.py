@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from math import inf
 
@@ -151,6 +152,12 @@ class Transducer:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def compiled(model: bytes) -> Transducer:
+    """A model's transducer, kept with the words it has seen for the next task of the same worker."""
+    return Transducer(model)
+
+
 def encode_and_decode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text and decode the ids again: id, ``n_tokens``, ``ids`` and the decoded ``text``.
 
@@ -160,7 +167,7 @@ def encode_and_decode(docs: DataFrame, model: bytes, id_col: str = "doc_id", tex
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = Transducer(model)
+        machine = compiled(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
