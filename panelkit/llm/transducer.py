@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from math import inf
 
 import numpy as np
@@ -61,38 +61,50 @@ class Transducer:
         self.breaks = not any("\n" in p for p in self.pieces)
         self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
-
-    def _merged(self, text: str) -> list[str]:
-        """Pieces left after always joining the best-scored neighbours, the leftmost first among equals."""
-        parts: list[str] = list(text)
-        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-
-        def offer(i: int) -> Iterator[tuple[float, int, str]]:
-            if i >= 0 and after[i] < len(parts) and (joined := parts[i] + parts[after[i]]) in self.pieces:
-                yield -self.scores[self.pieces[joined]], i, joined
-
-        heap = [x for i in range(len(parts)) for x in offer(i)]
-        heapify(heap)
-        while heap:
-            _, i, joined = heappop(heap)
-            if not parts[i] or after[i] >= len(parts) or parts[i] + parts[after[i]] != joined:
-                continue
-            gone = after[i]
-            parts[i], parts[gone], after[i] = joined, "", after[gone]
-            if after[i] < len(parts):
-                before[after[i]] = i
-            for k in (before[i], i):
-                for x in offer(k):
-                    heappush(heap, x)
-        return [p for p in parts if p]
+        self.ranks = {p: -self.scores[i] for p, i in self.pieces.items()}
+        self.edges: dict[str, tuple[list[tuple[float, str]], list[tuple[float, str]]]] = {}
+
+    def _edges(self, piece: str) -> tuple[list[tuple[float, str]], list[tuple[float, str]]]:
+        """How a piece's own merges go: the rank of each next merge, with the piece's last and first part before it.
+
+        Merges always join the best-scored neighbours, the leftmost first among equals.
+        """
+        if piece not in self.edges:
+            parts = list(piece)
+            lasts, firsts = [], []
+            while len(parts) > 1:
+                ranks = [self.ranks.get(a + b, inf) for a, b in pairwise(parts)]
+                best = min(ranks)
+                at = ranks.index(best)
+                lasts.append((best, parts[-1]))
+                firsts.append((best, parts[0]))
+                if best == inf:
+                    break
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self.edges[piece] = [*lasts, (inf, parts[-1])], [*firsts, (inf, parts[0])]
+        return self.edges[piece]
 
     def _stable(self, left: str, right: str) -> bool:
-        """Whether two neighbouring pieces stay as they are when their joined text is merged."""
+        """Whether two neighbouring pieces stay as they are when their joined text is merged.
+
+        Follows both pieces' merges in order of rank; they fall apart if the parts at
+        their border would ever be joined first.
+        """
         known = self.pairs.get((left, right))
         if known is None:
+            lasts, firsts = self._edges(left)[0], self._edges(right)[1]
+            i = j = 0
+            known = True
+            while known:
+                (here, last), (there, first) = lasts[i], firsts[j]
+                across = self.ranks.get(last + first, inf)
+                known = not (across < here and across <= there)
+                if here == there == inf:
+                    break
+                i, j = (i + 1, j) if here <= there else (i, j + 1)
             if len(self.pairs) >= 2 * REMEMBERED:
                 self.pairs.clear()
-            known = self.pairs[left, right] = self._merged(left + right) == [left, right]
+            self.pairs[left, right] = known
         return known
 
     def path(self, word: str) -> list[int]:
