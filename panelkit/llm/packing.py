@@ -4,7 +4,7 @@ Documents with equal texts form a group.  Large groups are placed one by one; th
 many small ones are first gathered into bundles by size class and hash, so the
 number of things to place is bounded whatever the size of the corpus.  Each goes
 to the shard where the dot product of its size vector with the shard's residual
-capacity is highest, largest first.  Only a group that would fill a good part of a
+capacity is highest, largest first, as long as the shard has room for its bytes.  Only a group that would fill a good part of a
 shard by itself is split, by a hash of the document id.
 """
 
@@ -14,25 +14,31 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.sources.storage import stored
+
 #: A group is placed by itself if it holds more than one part in so many of all bytes, words or rows.
 LARGE = 4096
 #: Bundles of small groups in each size class (a power of two of their texts' bytes).
 BUNDLES = 64
-#: A group is split if it holds more than this share of a shard's capacity.
-WHOLE = 1.0
-PIECES_IN_SHARD = 16
+#: A group of more bytes than a shard's capacity is split into so many pieces; there are fewer such groups than shards.
+PIECES = 256
 ROWS_IN_SLICE = 20_000
 MEASURES = ("bytes", "words", "rows")
-LARGE_GROUP = ("g_hash", "g_crc", "g_each")
 
 
 def place(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each item (items x measures): the greatest dot product with what is left of the shards' capacity."""
+    """Shard of each item (items x measures, bytes first), largest need first.
+
+    Of the shards with room for an item's bytes, it goes to the one with the greatest
+    dot product with what is left of their capacity; without room in any, to the
+    one with the most bytes left.  So bytes end up near equal whatever else is.
+    """
     needs = sizes / np.maximum(sizes.sum(axis=0), 1) * shards
     left = np.ones((shards, sizes.shape[1]))
     out = np.zeros(len(sizes), np.int32)
     for i in np.argsort(-needs.max(axis=1), kind="stable"):
-        out[i] = np.argmax(left @ needs[i])
+        room = left[:, 0] >= needs[i, 0]
+        out[i] = np.argmax(np.where(room, left @ needs[i], -np.inf) if room.any() else left[:, 0])
         left[out[i]] -= needs[i]
     return out
 
@@ -56,7 +62,7 @@ def pack_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col:
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("hash"),
     )
-    group = ["hash", "text_crc32", "bytes"]
+    rows = stored(rows, "document-sizes")
     sums = [F.sum(m).alias(m) for m in MEASURES]
     groups = rows.withColumn("each", F.col("bytes")).groupBy("hash", "text_crc32", "each").agg(*sums)
     totals = groups.agg(*[F.coalesce(F.sum(m), F.lit(0)) for m in MEASURES]).first()
@@ -68,33 +74,31 @@ def pack_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col:
     alone = groups.where("large").orderBy("hash", "text_crc32", "each").collect()
     bundles = groups.where("NOT large").groupBy(bundle.alias("bundle")).agg(*sums).orderBy("bundle").collect()
 
-    capacity = np.maximum(np.array(totals, float) / shards, 1)
+    key = F.xxhash64(F.col("id"), F.lit(7))
+    split = [row.hash for row in alone if row.bytes > totals[0] / shards]
+    piece = F.pmod(key, F.lit(PIECES)).cast("int")
+    pieces = rows.where(F.col("hash").isin(split)).groupBy("hash", "text_crc32", F.col("bytes").alias("each"), piece.alias("piece"))
+    pieces = pieces.agg(*sums).orderBy("hash", "text_crc32", "each", "piece").collect() if split else []
     items, sizes = [], []
-    for row in alone:
-        size = np.array([row[m] for m in MEASURES], float)
-        share = (size / capacity).max()
-        pieces = int(np.ceil(share * PIECES_IN_SHARD)) if share > WHOLE else 1
-        for piece in range(pieces):
-            items.append((row.hash, row.text_crc32, row.each, pieces, piece))
-            sizes.append(size / pieces)
+    for row in [*(r for r in alone if r.hash not in split), *pieces]:
+        items.append((row.hash, row.text_crc32, row.each, row.piece if row.hash in split else None))
+        sizes.append(np.array([row[m] for m in MEASURES], float))
     for row in bundles:
-        items.append((None, None, row.bundle, 1, 0))
+        items.append((None, None, row.bundle, None))
         sizes.append(np.array([row[m] for m in MEASURES], float))
     to = place(np.array(sizes).reshape(-1, len(MEASURES)), shards).tolist()
     placed = [(*item, shard) for item, shard in zip(items, to, strict=True)]
-    schema = "g_hash long, g_crc long, g_each long, pieces int, piece int, shard int"
-    single = spark.createDataFrame([p for p in placed if p[0] is not None], schema)
-    bundled = spark.createDataFrame([(p[2], p[5]) for p in placed if p[0] is None], "bundle long, bundle_shard int")
+    single = spark.createDataFrame([p for p in placed if p[0] is not None], "hash long, text_crc32 long, bytes long, piece int, shard int")
+    bundled = spark.createDataFrame([(p[2], p[4]) for p in placed if p[0] is None], "bundle long, bundle_shard int")
 
     # At most 3 * LARGE groups are large, so both tables of placements are bounded and can be broadcast.
-    split = single.groupBy(*LARGE_GROUP).agg(F.sort_array(F.collect_list(F.struct("piece", "shard"))).alias("to"))
-    key = F.xxhash64("id", F.lit(7))
     found = (
-        rows.join(F.broadcast(split), [rows[a] == split[b] for a, b in zip(group, LARGE_GROUP, strict=True)], "left")
+        rows.withColumn("piece", F.when(F.col("hash").isin(split), piece))
         .withColumn("bundle", F.floor(F.log2("bytes")) * BUNDLES + F.pmod("hash", F.lit(BUNDLES)))
+        .alias("r")
+        .join(F.broadcast(single.alias("s")), F.expr("r.hash = s.hash AND r.text_crc32 = s.text_crc32 AND r.bytes = s.bytes AND r.piece <=> s.piece"), "left")
         .join(F.broadcast(bundled), "bundle", "left")
-        .select("id", "bytes", "text_crc32", key.alias("key"),
-                F.coalesce(F.get("to", F.pmod(key, F.size("to")).cast("int"))["shard"], "bundle_shard").alias("shard"))
+        .select("r.id", "r.bytes", "r.text_crc32", F.xxhash64("r.id", F.lit(7)).alias("key"), F.coalesce("shard", "bundle_shard").alias("shard"))
     )
     slices = max(1, int(totals[2]) // (shards * ROWS_IN_SLICE))
     found = found.withColumn("slice", F.pmod("key", F.lit(slices)))

@@ -93,10 +93,11 @@ def severity_grades(texts: list[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarr
     return np.array([t[0] for t in texts]) + (held > middle)
 
 
-def train(labelled: DataFrame, sample: int = 3000, passes: int = 12, rate: float = 1.0, l1: float = 0.5) -> SeverityModel:
+def train(labelled: DataFrame, sample: int = 3000, steps: int = 60_000, rate: float = 1.0, l1: float = 0.5) -> SeverityModel:
     """Learn from (text, toxic) rows, at most ``sample`` different texts with each label.
 
-    Rows with a NULL or a label other than 0 and 1 are left out.
+    Rows with a NULL or a label other than 0 and 1 are left out.  The learner is shown
+    about ``steps`` texts, going over them as often as that takes.
     """
     texts = labelled_words(labelled, sample)
     if len({t[0] for t in texts}) < 2:
@@ -109,8 +110,8 @@ def train(labelled: DataFrame, sample: int = 3000, passes: int = 12, rate: float
     shares = np.cumsum(np.bincount(grades))[:-1] / len(grades)
     thresholds = np.log(shares / (1 - shares))
     order = np.random.default_rng(0)
-    steps = 0
-    for _ in range(passes):
+    step = 0
+    for _ in range(-(-steps // len(texts))):
         for i in order.permutation(len(texts)):
             _, words, counts = texts[i]
             values, weights = (1 + np.log(counts))[:, None], np.maximum(leader.weights(words), 0)
@@ -119,8 +120,8 @@ def train(labelled: DataFrame, sample: int = 3000, passes: int = 12, rate: float
             high = below[grade] if grade < len(thresholds) else 1.0
             low = below[grade - 1] if grade else 0.0
             leader.learn(words, weights, values * (1 - high - low))
-            steps += 1
-            move, chance = rate / np.sqrt(steps), max(high - low, 1e-6)
+            step += 1
+            move, chance = rate / np.sqrt(step), max(high - low, 1e-6)
             if grade < len(thresholds):
                 thresholds[grade] += move * min(1.0, high * (1 - high) / chance)
             if grade:
