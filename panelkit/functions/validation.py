@@ -44,7 +44,8 @@ def safe_long(c: Column | str, dtype: T.DataType | None = None) -> Column:
         return c.cast("long")
     if isinstance(dtype, T.StringType):
         return F.when(c.rlike(_INTEGER_TEXT), F.trim(c).try_cast("long"))
-    return round_half_away(c.cast("double")).try_cast("long")
+    rounded = round_half_away(c.cast("double"))
+    return F.when(rounded < 2.0**63, rounded.try_cast("long"))
 
 
 def safe_double(c: Column | str) -> Column:

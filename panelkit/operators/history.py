@@ -27,20 +27,11 @@ def multiset_difference(new: DataFrame, old: DataFrame, label: str = "change") -
 
     Rows are compared as multisets over all columns with NULL equal to NULL: a
     row present twice in ``new`` and once in ``old`` yields one ``added`` row.
-    Each side is counted per distinct row first, so the join carries one row per
-    distinct value and never pairs up copies.
+    One grouping does it: copies count 1 in ``new`` and -1 in ``old``.
     """
     cols = new.columns
-    renamed = {c: f"_old_{i}" for i, c in enumerate(cols)}
-    n = new.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    o = old.select(*[F.col(c).alias(renamed[c]) for c in cols]).groupBy(*renamed.values()).agg(
-        F.count(F.lit(1)).alias("_o")
-    )
-    cond = [n[c].eqNullSafe(o[renamed[c]]) for c in cols]
-    both = n.join(o, cond, "full_outer").select(
-        *[F.coalesce(n[c], o[renamed[c]]).alias(c) for c in cols],
-        (F.coalesce(n["_n"], F.lit(0)) - F.coalesce(o["_o"], F.lit(0))).alias("_d"),
-    )
+    both = new.withColumn("_d", F.lit(1)).unionByName(old.withColumn("_d", F.lit(-1)))
+    both = both.groupBy(*cols).agg(F.sum("_d").alias("_d"))
     changed = both.filter(F.col("_d") != 0).select(
         *cols,
         F.when(F.col("_d") > 0, F.lit("added")).otherwise(F.lit("removed")).alias(label),

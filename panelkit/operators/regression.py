@@ -1,10 +1,9 @@
 """Ordinary least squares over a DataFrame of any size.
 
-Two aggregation passes do all the work on the executors: the first gives the
-row count and the means, the second the centred cross-products of the
-regressors and the response.  Only those (k + 1)^2 numbers reach the Spark
-driver, where the k x k normal equations are solved.  Centring first keeps the
-sums well conditioned when the regressors sit far from zero.
+One aggregation pass does all the work on the executors: it gives the row
+count, the means and the covariances of the regressors and the response.  Only
+those (k + 1)^2 numbers reach the Spark driver, where the k x k normal equations
+are solved on the regressors' own scales, so their units do not matter.
 """
 
 from __future__ import annotations
@@ -18,8 +17,10 @@ from pyspark.sql import functions as F
 
 RESULT_DDL = "term string, coefficient double, std_error double, t_value double, n bigint, r2 double"
 
-# Largest condition number of the regressors' cross-product matrix that is still solved.
+# A regressor is a combination of earlier ones if it takes their correlation matrix beyond this condition number.
 MAX_CONDITION = 1e12
+# Variation below this share of a regressor's mean is rounding.
+ROUNDING = 1e-12
 
 
 def least_squares(df: DataFrame, response: str, regressors: list[str]) -> DataFrame:
@@ -34,15 +35,17 @@ def least_squares(df: DataFrame, response: str, regressors: list[str]) -> DataFr
     values = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
     finite = reduce(lambda a, b: a & b, [~F.isnan(c) & (F.abs(F.col(c)) < float("inf")) for c in cols])
     rows = values.filter(finite)
-    first = rows.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols]).first()
-    n = int(first["_n"])
-    means = np.array([first[c] or 0.0 for c in cols])
-    centred = rows.select(*[(F.col(c) - F.lit(float(m))).alias(c) for c, m in zip(cols, means)])
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    sums = centred.agg(*[F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"_s{i}_{j}") for i, j in pairs]).first()
+    first = rows.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)],
+        *[F.covar_pop(cols[i], cols[j]).alias(f"_s{i}_{j}") for i, j in pairs],
+    ).first()
+    n = int(first["_n"])
+    means = np.array([first[f"_m{i}"] or 0.0 for i in range(len(cols))])
     cross = np.zeros((len(cols), len(cols)))
     for i, j in pairs:
-        cross[i, j] = cross[j, i] = sums[f"_s{i}_{j}"] or 0.0
+        cross[i, j] = cross[j, i] = n * (first[f"_s{i}_{j}"] or 0.0)
     fit = solve_centred(cross, n, means)
     out = [("intercept", *fit[0], n, fit["r2"])]
     out += [(name, *fit.get(i, (None, None, None)), n, fit["r2"]) for i, name in enumerate(regressors, start=1)]
@@ -56,15 +59,18 @@ def solve_centred(cross: np.ndarray, n: int, means: np.ndarray) -> dict:
     and each fitted regressor, and ``"r2"``.
     """
     keep: list[int] = []
+    scale = np.sqrt(np.where(np.diag(cross) > 0, np.diag(cross), 1.0))
+    related = cross / np.outer(scale, scale)
     for i in range(1, cross.shape[0]):
         trial = keep + [i]
-        if cross[i, i] > 0 and np.linalg.cond(cross[np.ix_(trial, trial)]) < MAX_CONDITION:
+        varies = cross[i, i] > n * (ROUNDING * means[i]) ** 2
+        if varies and np.linalg.cond(related[np.ix_(trial, trial)]) < MAX_CONDITION:
             keep = trial
     dof = n - len(keep) - 1
     if dof <= 0:
         return {0: (None, None, None), "r2": None}
     syy = cross[0, 0]
-    inv = np.linalg.inv(cross[np.ix_(keep, keep)]) if keep else np.zeros((0, 0))
+    inv = np.linalg.inv(related[np.ix_(keep, keep)]) / np.outer(scale[keep], scale[keep]) if keep else np.zeros((0, 0))
     beta = inv @ cross[keep, 0] if keep else np.zeros(0)
     ssr = max(syy - float(beta @ cross[keep, 0]), 0.0) if keep else syy
     sigma2 = ssr / dof

@@ -20,9 +20,9 @@ def _src(spark: SparkSession, root: str) -> S.Sources:
     return S.Sources(spark, root)
 
 
-def complete_cases(src) -> DataFrame:
-    """The balanced complete-case panel (null-free municipalities seen in both study years)."""
-    return balanced_complete_cases(label_panel(E.silver_panel(src)))
+def complete_cases(src, years=S.STUDY_YEARS) -> DataFrame:
+    """The balanced complete-case panel: null-free municipalities seen in each of the years."""
+    return balanced_complete_cases(label_panel(E.silver_panel(src, years), years))
 
 
 # ---------------------------------------------------------------- state summaries

@@ -17,6 +17,7 @@ from panelkit.functions import (
     guarded_ratio,
     non_negative_or_null,
     positive_or_null,
+    safe_double,
     safe_long,
     within_or_null,
 )
@@ -119,11 +120,11 @@ def valid_enrolment(df: DataFrame, name: str = "quantidade_matricula"):
 
 
 def valid_score(c):
-    return within_or_null(c.cast("double"), S.SCORE_MIN, S.SCORE_MAX)
+    return within_or_null(safe_double(c), S.SCORE_MIN, S.SCORE_MAX)
 
 
 def valid_rate(c):
-    return non_negative_or_null(c.cast("double"), is_float=True)
+    return non_negative_or_null(safe_double(c), is_float=True)
 
 
 # ---------------------------------------------------------------- clean sources

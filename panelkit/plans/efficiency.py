@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.frontier import efficiency, frontier, snap_to_one
-from panelkit.operators.panel import broadcast_if_small
 from panelkit.operators.regression import least_squares
 from panelkit.plans import study as S
 from panelkit.plans.analysis import complete_cases
@@ -95,7 +94,7 @@ def frontier_productivity_change(
     spark: SparkSession, root: str, base_year: int = 2017, later_year: int = 2019
 ) -> DataFrame:
     """Malmquist productivity change of each complete-case municipality between two years."""
-    return productivity_change(complete_cases(S.Sources(spark, root)), base_year, later_year)
+    return productivity_change(complete_cases(S.Sources(spark, root), (base_year, later_year)), base_year, later_year)
 
 
 def productivity_change(cc: DataFrame, base_year: int = 2017, later_year: int = 2019) -> DataFrame:
@@ -206,7 +205,7 @@ def determinants_design(cc: DataFrame, directory: DataFrame, years=S.STUDY_YEARS
         F.count(F.lit(1)).alias("_n"), F.first("populacao").alias("_pop"), F.first("pib_per_capita").alias("_gdp")
     ).filter(F.col("_n") == 1)
     capitals = directory.select("id_municipio", F.col("capital_uf").cast("double").alias("capital"))
-    joined = scores.join(sizes, ["id_municipio", "ano"]).join(broadcast_if_small(capitals), "id_municipio", "left")
+    joined = scores.join(sizes, ["id_municipio", "ano"]).join(capitals, "id_municipio", "left")
     return joined.select(
         "id_municipio",
         "ano",
@@ -225,7 +224,7 @@ def efficiency_determinants(spark: SparkSession, root: str, years=S.STUDY_YEARS)
     its coefficient, standard error, t value, the rows used and R^2.
     """
     src = S.Sources(spark, root)
-    design = determinants_design(complete_cases(src), src[S.DIRECTORY], years)
+    design = determinants_design(complete_cases(src, years), src[S.DIRECTORY], years)
     later = [f"year_{y}" for y in sorted(int(y) for y in years)[1:]]
     return least_squares(design, "efficiency", [*DETERMINANTS, *later])
 

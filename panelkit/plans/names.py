@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from panelkit.functions import collapse_blanks, safe_long, unicode_normalize
 from panelkit.plans import study as S
-from panelkit.sources.json_docs import first_series, is_json_array, parse_response
+from panelkit.sources.json_docs import first_series, is_json, parse_response
 from panelkit.sources.sinks import read_written, write_table
 from panelkit.sources.storage import run_folder
 from panelkit.sources.tables import read_source
@@ -107,7 +107,7 @@ def document_status(responses: DataFrame) -> DataFrame:
     parsed = parse_response(F.col("corpo"))
     series = first_series(parsed)
     status = (
-        F.when(~is_json_array(F.col("corpo")), F.lit("malformed"))
+        F.when(~is_json(F.col("corpo")), F.lit("malformed"))
         .when(F.size(parsed) == 0, F.lit("empty"))
         .when(series.isNull(), F.lit("no_series"))
         .otherwise(F.lit("ok"))

@@ -84,7 +84,7 @@ def approx_distinct_municipalities(spark: SparkSession, root: str, rsd: float =
 
 
 def _valor_reason(v: Column) -> Column:
-    rounded = F.round(v).try_cast("long")
+    rounded = F.when(F.round(v) < 2.0**63, F.round(v).try_cast("long"))
     return (
         F.when(rounded.isNull(), F.lit("out_of_range"))
         .when(v < 0, F.lit("negative"))

@@ -38,9 +38,14 @@ VARIABLE = T.StructType(
 RESPONSE = T.ArrayType(VARIABLE)
 
 
+def is_json(body: Column) -> Column:
+    """True when the whole text is one well-formed JSON value (cut-off text or text after it gives false)."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json_array(body: Column) -> Column:
-    """True when the text is a well-formed JSON array (truncated or other JSON gives false)."""
-    return F.json_array_length(body).isNotNull()
+    """True when the whole text is a well-formed JSON array."""
+    return is_json(body) & F.json_array_length(body).isNotNull()
 
 
 def parse_response(body: Column) -> Column:
