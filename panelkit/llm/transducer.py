@@ -30,6 +30,8 @@ MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 REMEMBERED = 400_000
+#: Longer words are searched from left to right, which needs no recursion.
+SHORT = 100
 
 
 class Transducer:
@@ -107,8 +109,35 @@ class Transducer:
             self.pairs[left, right] = known
         return known
 
+    def _ending(self, word: str, end: int, last: list[str | None]) -> str:
+        """Piece that ends the only finite path to a place in a word, looking back just as far as needed."""
+        if last[end] is None:
+            last[end] = ""
+            if word[end - 1] in self.pieces:
+                for start in range(end - self.longest if end > self.longest else 0, end):
+                    piece = word[start:end]
+                    if piece in self.pieces:
+                        before = last[start]
+                        if before is None:
+                            before = self._ending(word, start, last)
+                        if not before or self._stable(before, piece):
+                            last[end] = piece
+                            break
+        return last[end]
+
     def path(self, word: str) -> list[int]:
         """Ids on the path of least weight through the composed transducers."""
+        if self.kind == BPE and len(word) <= SHORT:
+            last = ["", *[None] * len(word)]
+            self._ending(word, len(word), last)
+            end = len(word)
+            while end:
+                end -= len(self._ending(word, end, last)) or 1
+            return self._ids(word, last)
+        return self._ids(word, self._endings(word))
+
+    def _endings(self, word: str) -> list[str]:
+        """Piece that ends the best path to each place in a word, from left to right."""
         pieces, merges = self.pieces, self.kind == BPE
         weight = [0.0] + [inf] * len(word)
         last: list[str] = [""] * (len(word) + 1)
@@ -125,6 +154,10 @@ class Transducer:
                             break
                     elif (total := weight[start] - self.scores[pieces[piece]]) < weight[end]:
                         weight[end], last[end] = total, piece
+        return last
+
+    def _ids(self, word: str, last: list[str]) -> list[int]:
+        pieces = self.pieces
         ids: list[int] = []
         end = len(word)
         while end:
