@@ -29,7 +29,7 @@ from sentencepiece import sentencepiece_model_pb2
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 #: Longer words are searched from left to right, which needs no recursion.
 SHORT = 100
 
@@ -104,7 +104,7 @@ class Transducer:
                 if here == there == inf:
                     break
                 i, j = (i + 1, j) if here <= there else (i, j + 1)
-            if len(self.pairs) >= 2 * REMEMBERED:
+            if len(self.pairs) >= REMEMBERED // 2:
                 self.pairs.clear()
             self.pairs[left, right] = known
         return known
