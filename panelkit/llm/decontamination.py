@@ -32,6 +32,7 @@ DIMENSIONS = 48
 SEGMENT = 4
 GROWTH = 1.35
 ITEMS_AT_ONCE = 4000
+TASKS_AT_ONCE = 512
 ANSWER_WORDS = 5
 
 
@@ -76,11 +77,17 @@ def latent_words(docs: DataFrame) -> np.ndarray:
         )
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), np.float32).astype(np.float64) for x in table["sums"])
-        return pa.table({"row": table["row"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
-
-    sums = docs.select("text").mapInArrow(run, "row long, sums binary").groupBy("row").applyInArrow(add, "row long, sums binary")
-    rows = {r.row: np.frombuffer(r.sums, np.float64) for r in sums.collect()}
+        total = np.zeros(WIDTH)
+        for sums in table["sums"]:
+            total += np.frombuffer(sums.as_buffer(), np.float32)
+        return pa.table({"row": table["row"][:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    # Sums of some hundred tasks first, so no task gathers those of all.
+    sums = docs.select("text").mapInArrow(run, "row long, sums binary")
+    sums = sums.withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_AT_ONCE))
+    sums = sums.groupBy("tasks", "row").applyInArrow(add, "row long, sums binary")
+    sums = sums.groupBy("row").applyInArrow(add, "row long, sums binary")
+    rows = {r.row: np.frombuffer(r.sums, np.float32).astype(np.float64) for r in sums.collect()}
     if not rows:
         return np.zeros((WIDTH, DIMENSIONS), np.float32)
     sketch = np.stack([rows[i] for i in range(SKETCH)])

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK = 1 << 20
+#: Rows that a ranking may keep while Spark still limits it before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
+SLICE = 900
 STEP = np.uint64(0x100000001B3)
 BACK = np.uint64(pow(0x100000001B3, -1, 1 << 64))
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -97,11 +99,17 @@ def keep_texts(docs: DataFrame, decide: Callable[[list[str]], np.ndarray], text:
 
 
 def sample_texts(rows: DataFrame, group: str, limit: int, text: str = "text") -> DataFrame:
-    """At most ``limit`` different texts of each group, those with the smallest hashes, one row each."""
+    """At most ``limit`` different texts of each group, one row each.
+
+    They are those with the smallest hashes in each of the group's slices.  A slice is
+    short enough for Spark to cut it in every task before the shuffle, so a group's
+    texts never meet in one task.
+    """
     marked = rows.where(F.col(text).isNotNull() & F.col(group).isNotNull()).withColumn("_hash", F.xxhash64(text))
-    order = Window.partitionBy(group).orderBy("_hash")
+    slices = -(-limit // SLICE)
+    order = Window.partitionBy(group, F.pmod("_hash", F.lit(slices))).orderBy("_hash")
     chosen = marked.select(group, "_hash").distinct().withColumn("_n", F.row_number().over(order))
-    chosen = chosen.where(F.col("_n") <= limit).drop("_n")
+    chosen = chosen.where(F.col("_n") <= limit // slices).drop("_n")
     return marked.join(F.broadcast(chosen), [group, "_hash"]).dropDuplicates([group, "_hash"])
 
 
