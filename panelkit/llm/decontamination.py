@@ -33,6 +33,7 @@ SEGMENT = 4
 GROWTH = 1.35
 ITEMS_AT_ONCE = 4000
 TASKS_AT_ONCE = 512
+WINDOWS_AT_ONCE = 4096
 ANSWER_WORDS = 5
 
 
@@ -129,6 +130,14 @@ def window_classes(items: Items) -> list[tuple[int, np.ndarray]]:
     return [(max(1, round(2 * GROWTH**int(s))), np.flatnonzero(steps == s)) for s in np.unique(steps)]
 
 
+def close_pairs(windows: np.ndarray, targets: np.ndarray, near: float) -> Iterator[tuple[int, int, float]]:
+    """(window, item, cosine) of all pairs of at least that cosine, for some thousand windows at a time."""
+    for first in range(0, len(windows), WINDOWS_AT_ONCE):
+        cosines = windows[first : first + WINDOWS_AT_ONCE] @ targets
+        rows, items = np.nonzero(cosines >= near)
+        yield from zip((first + rows).tolist(), items.tolist(), cosines[rows, items].tolist(), strict=True)
+
+
 def search(docs: DataFrame, items: Items, latent: np.ndarray, near: float, same: float, loose: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = []
@@ -155,10 +164,8 @@ def search(docs: DataFrame, items: Items, latent: np.ndarray, near: float, same:
                     step = max(1, size // 4)
                     windows = sums[size : len(owner) + size : step] - sums[: len(owner) : step]
                     norms = np.sqrt(np.einsum("ij,ij->i", windows, windows)) + 1e-12
-                    close = windows @ targets
-                    hits = np.nonzero(close >= near * norms[:, None])
-                    for window, item in zip(*hits, strict=True):
-                        at, wanted = int(window) * step, int(chosen[item])
+                    for window, item, cosine in close_pairs(windows / norms[:, None], targets, near):
+                        at, wanted = window * step, int(chosen[item])
                         text = owner[min(at + size // 2, len(owner) - 1)]
                         low = max(bounds[text], begin[at] - step * SEGMENT)
                         high = min(bounds[text + 1], begin[at] + (size + step + 1) * SEGMENT)
@@ -168,7 +175,7 @@ def search(docs: DataFrame, items: Items, latent: np.ndarray, near: float, same:
                         overlap = common_subsequence(own, passage) / len(own)
                         answered = overlap >= loose and holds(passage, items.answers[wanted])
                         if overlap >= same or answered:
-                            found.append((first + text, wanted, float(close[window, item] / norms[window]), overlap, answered))
+                            found.append((first + text, wanted, cosine, overlap, answered))
             if found:
                 texts, wanted, *rest = zip(*found, strict=True)
                 columns = [batch[0].take(pa.array(texts)), pa.array([items.ids[i] for i in wanted], pa.int64())]

@@ -1,6 +1,6 @@
 """Hashed text features, computed for many texts at once, and a linear learner for them.
 
-Texts are handled in chunks of about a million characters, so temporary arrays
+Texts are handled in chunks of about a quarter of a million characters, so temporary arrays
 stay small; a longer text forms a chunk of its own.
 """
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 #: Rows that a ranking may keep while Spark still limits it before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
 SLICE = 900
 STEP = np.uint64(0x100000001B3)

@@ -29,7 +29,7 @@ from sentencepiece import sentencepiece_model_pb2
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 #: Longer words are searched from left to right, which needs no recursion.
 SHORT = 100
 
