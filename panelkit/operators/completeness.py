@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from panelkit.functions import is_missing
 
 INCOMPLETE, COMPLETE, UNBALANCED = "incomplete", "complete", "unbalanced"
+NULL_PARTS = 64
 
 
 def any_missing(df: DataFrame, required: list[str]) -> Column:
@@ -46,15 +47,22 @@ def classify(
     n_periods: int,
     label: str = "class",
 ) -> DataFrame:
-    """Every row of ``df`` once, plus its entity's class."""
-    facts = entity_facts(df, entity, period, required).withColumnRenamed(entity, "_entity")
-    joined = df.join(facts, df[entity].eqNullSafe(facts["_entity"]), "left")
+    """Every row of ``df`` once, plus its entity's class.
+
+    Rows with a NULL id are one entity, which is spread over ``NULL_PARTS`` join keys so
+    that they don't meet in one partition.
+    """
     cls = (
         F.when(F.col("_gaps") == 1, F.lit(INCOMPLETE))
         .when(F.col("_periods") == n_periods, F.lit(COMPLETE))
         .otherwise(F.lit(UNBALANCED))
     )
-    return joined.select(*[df[c] for c in df.columns], cls.alias(label))
+    parts = F.when(F.col(entity).isNull(), F.sequence(F.lit(0), F.lit(NULL_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    facts = entity_facts(df, entity, period, required)
+    classes = facts.select(F.col(entity).alias("_entity"), F.explode(parts).alias("_with"), cls.alias(label))
+    part = F.when(F.col(entity).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(NULL_PARTS)).cast("int")).otherwise(0)
+    same = F.col(entity).eqNullSafe(F.col("_entity")) & (F.col("_part") == F.col("_with"))
+    return df.withColumn("_part", part).join(classes, same, "left").select(*df.columns, label)
 
 
 def rows_of(labelled: DataFrame, classes: tuple[str, ...], label: str = "class") -> DataFrame:

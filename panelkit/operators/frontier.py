@@ -30,10 +30,10 @@ def _upper_right_chain(r1: np.ndarray, r2: np.ndarray) -> np.ndarray:
     """Indices of the upper-right convex hull, from the highest r2 to the highest r1."""
     if len(r1) == 0:
         return np.array([], dtype=int)
-    top = np.lexsort((-r1, -r2))[0]  # highest r2, then highest r1
-    right = np.lexsort((-r2, -r1))[0]  # highest r1, then highest r2
-    keep = np.where((r1 >= r1[top]) & (r2 >= r2[right]))[0]
-    order = keep[np.lexsort((-r2[keep], r1[keep]))]
+    order = np.lexsort((-r2, -r1))  # from the highest r1; of equals, the highest r2 first
+    highest = np.maximum.accumulate(r2[order])
+    better = np.concatenate([[True], r2[order][1:] > highest[:-1]])  # others are dominated
+    order = order[better][::-1]
     chain: list[int] = []
     for i in order:
         while len(chain) >= 2:
@@ -43,8 +43,7 @@ def _upper_right_chain(r1: np.ndarray, r2: np.ndarray) -> np.ndarray:
                 chain.pop()
             else:
                 break
-        if not chain or (r1[i], r2[i]) != (r1[chain[-1]], r2[chain[-1]]):
-            chain.append(i)
+        chain.append(i)
     return np.array(chain, dtype=int)
 
 
@@ -113,6 +112,34 @@ def efficiency(facets: Column, p1: Column, p2: Column) -> Column:
     )
 
 
+def reference_points(points: Column, facets: Column, theta: Column, p1: Column, p2: Column) -> Column:
+    """The fewest frontier points whose combination uses ``theta`` of the input of point p and yields its outputs.
+
+    ``points`` is an array of structs that start with a name and hold r1 and r2.  The
+    result is an array of one or two structs (point, share), the shares adding up to
+    ``theta``.  Of equally good answers, the one whose names come first is given.  Only
+    points on the facet that determines the efficiency of p can take part.
+    """
+    facet = F.array_max(F.transform(facets, lambda w: F.struct((w["w1"] * p1 + w["w2"] * p2).alias("theta"), w["w1"], w["w2"])))
+    near = F.filter(
+        F.array_sort(points), lambda r: F.abs(facet["w1"] * r["r1"] + facet["w2"] * r["r2"] - 1) <= FRONTIER_TOLERANCE
+    )
+    least = 1 - FRONTIER_TOLERANCE
+    alone = F.filter(near, lambda r: (theta * r["r1"] >= p1 * least) & (theta * r["r2"] >= p2 * least))
+
+    def pair(a: Column, b: Column) -> Column:
+        area = a["r1"] * b["r2"] - b["r1"] * a["r2"]
+        return F.array(
+            F.struct(a.alias("point"), F.try_divide(p1 * b["r2"] - p2 * b["r1"], area).alias("share")),
+            F.struct(b.alias("point"), F.try_divide(a["r1"] * p2 - a["r2"] * p1, area).alias("share")),
+        )
+
+    pairs = F.flatten(F.transform(near, lambda a: F.transform(F.filter(near, lambda b: b > a), lambda b: pair(a, b))))
+    pairs = F.filter(pairs, lambda both: (both[0]["share"] > 0) & (both[1]["share"] > 0))
+    single = F.transform(F.slice(alone, 1, 1), lambda r: F.struct(r.alias("point"), theta.alias("share")))
+    return F.when(F.size(alone) > 0, single).otherwise(F.get(pairs, F.lit(0)))
+
+
 def snap_to_one(theta: Column, cap: bool = True) -> Column:
     """Treat values within the tolerance of 1 as exactly 1 (and cap at 1 when ``cap``)."""
     snapped = F.when(F.abs(theta - 1.0) <= FRONTIER_TOLERANCE, F.lit(1.0)).otherwise(theta)

@@ -13,6 +13,7 @@ from panelkit.operators.ordering import equal_buckets, exact_median, positions_w
 from panelkit.plans import education as E
 from panelkit.plans import study as S
 from panelkit.plans.layers import label_panel
+from panelkit.sources.sql import sql_source
 from panelkit.sources.tables import read_source
 
 
@@ -340,3 +341,20 @@ def balanced_panel(src, years) -> DataFrame:
 
 def balanced_panel_n_periods(spark: SparkSession, root: str, years=PANEL_YEARS) -> DataFrame:
     return balanced_panel(_src(spark, root), years)
+
+
+# ---------------------------------------------------------------- questions in SQL
+
+SPENDING_BY_FUNCTION = """
+SELECT sigla_uf, ano, conta, COUNT(DISTINCT id_municipio) AS municipalities,
+       SUM(CASE WHEN ABS(valor) <= 1.7976931348623157e308 THEN valor END) AS valor_total
+FROM despesas_funcao
+WHERE estagio = 'Despesas Pagas' AND ano IN (:base_year, :later_year)
+GROUP BY sigla_uf, ano, conta
+"""
+
+
+def sql_spending_by_function(spark: SparkSession, root: str, base_year: int = 2017, later_year: int = 2019) -> DataFrame:
+    """What the municipalities of each state paid per budget function in two years; amounts that are no number are left out."""
+    years = {"base_year": base_year, "later_year": later_year}
+    return sql_source(spark, root, SPENDING_BY_FUNCTION, [S.SPENDING], years)

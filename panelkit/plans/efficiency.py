@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators.frontier import efficiency, frontier, snap_to_one
+from panelkit.operators.frontier import efficiency, frontier, reference_points, snap_to_one
 from panelkit.operators.regression import least_squares
 from panelkit.plans import study as S
 from panelkit.plans.analysis import complete_cases
@@ -187,6 +187,45 @@ def state_spending_savings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def benchmarks(cc: DataFrame) -> DataFrame:
+    """Per scored unit and year, the frontier units whose combination it is measured against.
+
+    ``intensity`` is the multiple of the benchmark's spending per student and scores
+    that enters the combination.  A unit on the frontier has only itself.
+    """
+    units = frontier_units(cc)
+    scored = units.join(frontier(units, "ano", "p1", "p2"), "ano")
+    scored = scored.withColumn("efficiency", snap_to_one(efficiency(F.col("facets"), F.col("p1"), F.col("p2"))))
+    efficient = scored.filter(F.col("efficiency") == 1.0)
+    # Units at one point are interchangeable; the first id stands for them.
+    points = efficient.groupBy("ano", "p1", "p2").agg(F.min(F.struct("id_municipio", "x")).alias("_u"))
+    points = points.groupBy("ano").agg(
+        F.collect_list(F.struct("_u.id_municipio", "_u.x", F.col("p1").alias("r1"), F.col("p2").alias("r2"))).alias("points")
+    )
+    found = reference_points(F.col("points"), F.col("facets"), F.col("efficiency"), F.col("p1"), F.col("p2"))
+    others = (
+        scored.filter(F.col("efficiency") < 1.0)
+        .join(points, "ano")
+        .select("id_municipio", "ano", "x", "efficiency", F.explode(found).alias("b"))
+        .select(
+            "id_municipio",
+            "ano",
+            F.col("b.point.id_municipio").alias("benchmark_id"),
+            (F.col("b.share") * F.col("x") / F.col("b.point.x")).alias("intensity"),
+            "efficiency",
+        )
+    )
+    own = efficient.select(
+        "id_municipio", "ano", F.col("id_municipio").alias("benchmark_id"), F.lit(1.0).alias("intensity"), "efficiency"
+    )
+    return own.unionByName(others)
+
+
+def frontier_benchmarks(spark: SparkSession, root: str) -> DataFrame:
+    """Frontier municipalities that each complete-case municipality is measured against per study year."""
+    return benchmarks(complete_cases(S.Sources(spark, root)))
+
+
 # ---------------------------------------------------------------- second stage
 
 DETERMINANTS = ("log_pib_per_capita", "log_populacao", "capital")

@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.operators.history import exact_distinct, latest_per_key, multiset_difference
 from panelkit.plans import education as E
@@ -100,23 +101,33 @@ def merge_population(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return merged.select(*UPSERT_COLUMNS)
 
 
-def upsert_population(spark: SparkSession, table_path: str, batch: DataFrame, rejects_path: str) -> DataFrame:
-    """Merge one batch into the stored table at ``table_path``; NULL-id rows go to ``rejects_path``.
-
-    The merged result is checkpointed to the shared checkpoint folder before it
-    replaces the stored table, so the write never reads the files it replaces.
-    """
-    shared_folder(spark)
-    write_table(batch.filter(F.col("id_municipio").isNull()), rejects_path, mode="append")
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored rows, or none where nothing has been stored yet."""
     try:
-        stored = spark.read.parquet(table_path)
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        stored = None
-    merged = merge_population(stored, batch).checkpoint(eager=True)
-    write_table(merged, table_path)
-    return spark.read.parquet(table_path)
+        return spark.createDataFrame([], schema)
+
+
+def upsert_population(spark: SparkSession, table_path: str, batch: DataFrame, rejects_path: str) -> DataFrame:
+    """Merge one batch into the table at ``table_path``, stored by year; NULL-id rows go to ``rejects_path``.
+
+    Only the batch's years are read and replaced.  Spark writes them beside the
+    stored ones and swaps them in when all are complete, so a failed write leaves
+    the table as it was.  A rejected row is kept once, however often it arrives.
+    """
+    shared_folder(spark)
+    rejected = batch.filter(F.col("id_municipio").isNull())
+    known = read_or_empty(spark, rejects_path, batch.schema)
+    write_table(rejected.subtract(known).checkpoint(), rejects_path, mode="append")
+    schema = batch.select(*UPSERT_COLUMNS).schema
+    years = [r[0] for r in batch.select("ano").distinct().collect()]
+    touched = F.coalesce(F.col("ano").isin([y for y in years if y is not None]), F.lit(None in years))
+    merged = merge_population(read_or_empty(spark, table_path, schema).filter(touched), batch).checkpoint()
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ano").parquet(table_path)
+    return read_or_empty(spark, table_path, schema)
 
 
 def population_revision_upsert(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
@@ -128,7 +139,7 @@ def population_revision_upsert(spark: SparkSession, root: str, base: str | None
     table, rejects = f"{base}/populacao_latest.parquet", f"{base}/populacao_rejected.parquet"
     for y in years:
         upsert_population(spark, table, source.filter(load_year == y), rejects)
-    return spark.read.parquet(table).select(*UPSERT_COLUMNS)
+    return read_or_empty(spark, table, source.select(*UPSERT_COLUMNS).schema)
 
 
 def enrolment_exact_dedup(spark: SparkSession, root: str) -> DataFrame:

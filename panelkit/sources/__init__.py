@@ -9,7 +9,7 @@ from panelkit.sources.sinks import (
     write_layer,
     write_table,
 )
-from panelkit.sources.sql import register_tables, sql_source
+from panelkit.sources.sql import sql_source
 from panelkit.sources.storage import run_folder, shared_folder
 from panelkit.sources.tables import read_source, read_sources, table_path
 
@@ -21,7 +21,6 @@ __all__ = [
     "read_source",
     "read_sources",
     "read_written",
-    "register_tables",
     "run_folder",
     "shared_folder",
     "sql_source",

@@ -1,9 +1,10 @@
 """SQL over the source tables: each table of a root folder is queried by its own name.
 
-The tables are registered as temporary views of the session (lazy Parquet
-scans), so a query written in Spark SQL gets the same predicate pushdown and
-column pruning as the DataFrame jobs.  Parameters are bound with Spark's
-named markers (``:year``) rather than pasted into the text.
+The tables are named by common table expressions around the query, so the
+session's own views and tables stay as they are, even those of the same name.
+They are lazy Parquet scans with the same predicate pushdown and column pruning
+as the DataFrame jobs.  Parameters are bound with Spark's named markers
+(``:year``) rather than pasted into the text.
 """
 
 from __future__ import annotations
@@ -13,18 +14,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.sources.tables import read_source
+from panelkit.sources.tables import table_path
 
 
-def register_tables(spark: SparkSession, root: str, names: Iterable[str]) -> list[str]:
-    """Register ``{root}/{name}.parquet`` as the temporary view ``name`` for each name.
-
-    A view of the same name registered earlier in the session is replaced.
-    """
-    names = list(names)
-    for name in names:
-        read_source(spark, root, name).createOrReplaceTempView(name)
-    return names
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def sql_source(
@@ -39,5 +33,5 @@ def sql_source(
     ``args`` binds named parameter markers, e.g.
     ``sql_source(spark, root, "SELECT * FROM populacao WHERE ano = :year", ["populacao"], {"year": 2019})``.
     """
-    register_tables(spark, root, tables)
-    return spark.sql(query, args=dict(args) if args else None)
+    named = ", ".join(f"{_quoted(t)} AS (SELECT * FROM parquet.{_quoted(table_path(root, t))})" for t in tables)
+    return spark.sql(f"WITH {named} SELECT * FROM (\n{query}\n)", args=dict(args) if args else None)

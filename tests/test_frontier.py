@@ -3,9 +3,11 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelkit.operators import frontier as frontier_ops
 from panelkit.plans import efficiency as EF
 from panelkit.plans import study as S
 
@@ -277,3 +279,39 @@ def test_efficiency_determinants_match_numpy_on_the_design(spark, sf01):
     for i in set(range(1, len(cols))) - set(varied):
         assert got[cols[i]].coefficient is None
     assert got["intercept"].r2 == pytest.approx(r2, rel=1e-8)
+
+
+def test_benchmarks_reproduce_each_unit_with_the_fewest_frontier_units(spark):
+    rng = random.Random(8)
+    rows = [(2017, round(rng.uniform(500, 9000), 2), float(rng.randint(0, 10)), float(rng.randint(1, 10))) for _ in range(40)]
+    rows[7] = rows[8] = (2017, 400.0, 5.0, 5.0)  # two units at one frontier point: the first id stands for both
+    rows[9] = (2017, 4000.0, 5.0, 5.0)  # on the same ray, so one benchmark is enough
+    units = {f"{1000000 + i}": r[1:] for i, r in enumerate(rows)}
+    found = {}
+    for r in EF.benchmarks(_panel(spark, rows)).collect():
+        found.setdefault(r.id_municipio, []).append(r)
+    assert set(found) == set(units)
+    efficient = {k for k, v in found.items() if v[0].efficiency == 1}
+    for name, (x, y1, y2) in units.items():
+        theta = found[name][0].efficiency
+        if name in efficient:
+            assert [(r.benchmark_id, r.intensity) for r in found[name]] == [(name, 1.0)]
+            continue
+        parts = [(r.intensity, *units[r.benchmark_id]) for r in found[name]]
+        assert {r.benchmark_id for r in found[name]} <= efficient
+        assert all(p[0] > 0 for p in parts)
+        assert sum(p[0] * p[1] for p in parts) == pytest.approx(theta * x)
+        assert sum(p[0] * p[2] for p in parts) >= y1 - 1e-6
+        assert sum(p[0] * p[3] for p in parts) >= y2 - 1e-6
+        alone = sorted(
+            k for k in efficient
+            if all(theta * x / units[k][0] * units[k][i] >= y - 1e-6 for i, y in ((1, y1), (2, y2)))
+        )
+        assert [r.benchmark_id for r in found[name]] == alone[:1] if alone else len(parts) == 2
+    assert [r.benchmark_id for r in found["1000009"]] == ["1000007"]
+
+
+def test_hull_ignores_dominated_and_repeated_points():
+    r1, r2 = np.array([1.0, 4, 4, 3, 2, 1, 4, 0]), np.array([4.0, 1, 0, 3, 2, 4, 1, 4])
+    chain = frontier_ops._upper_right_chain(r1, r2)
+    assert [(r1[i], r2[i]) for i in chain] == [(1, 4), (3, 3), (4, 1)]
