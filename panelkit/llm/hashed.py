@@ -102,8 +102,8 @@ def sample_texts(rows: DataFrame, group: str, limit: int, text: str = "text") ->
     """At most ``limit`` different texts of each group, one row each.
 
     They are those with the smallest hashes in each of the group's slices.  A slice is
-    short enough for Spark to cut it in every task before the shuffle, so a group's
-    texts never meet in one task.
+    short enough for Spark to cut it in every task before the shuffle, so each task
+    sends at most ``SLICE`` hashes of it.
     """
     marked = rows.where(F.col(text).isNotNull() & F.col(group).isNotNull()).withColumn("_hash", F.xxhash64(text))
     slices = -(-limit // SLICE)
