@@ -115,3 +115,26 @@ def test_benchmark_passages(spark):
     assert clean.columns == table.columns and clean.count() == len(docs) - len(planted) - 2
     assert benchmark_passages(table.limit(0), benchmark).count() == 0
     assert benchmark_passages(table, benchmark.limit(0)).count() == 0
+
+
+def test_loose_paraphrases_are_found(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("bcdfglmnprst", k=2) + rng.choices("aeiou", k=2) + rng.choices("lmnrst", k=2)) for _ in range(3000)]
+    items = [(i, " ".join(rng.choices(words, k=20 + 2 * i))) for i in range(20)]
+    docs, expected = [], {}
+    for item, passage in items:
+        own = passage.split()
+        for share in (0.4, 0.55, 0.65, 0.72, 0.8):
+            for answered in (True, False):
+                # Other words replace some of the item's, with or without one in the answer (the last five words).
+                kept = round(share * len(own))
+                free = rng.sample(range(len(own) - 5), len(own) - kept - (not answered))
+                changed = {*free, *([] if answered else [len(own) - 3])}
+                text = [rng.choice(words) if k in changed else w for k, w in enumerate(own)]
+                at = len(docs)
+                docs.append((at, " ".join([*rng.choices(words, k=rng.randint(0, 90)), *text, *rng.choices(words, k=rng.randint(0, 90))])))
+                if kept >= (0.5 if answered else 0.75) * len(own):
+                    expected[at] = item
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = benchmark_passages(table, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == set(expected.items())
