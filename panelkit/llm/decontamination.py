@@ -47,6 +47,11 @@ class Items:
     answers: list[np.ndarray]
 
 
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, numbers included, and the words before each text."""
+    return hashed.word_hashes(texts, digits=True)
+
+
 def features(hashes: np.ndarray) -> np.ndarray:
     return (hashes * hashed.MIX >> np.uint64(64 - BITS)).astype(np.int64)
 
@@ -59,7 +64,7 @@ def latent_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         total = 0
         for batch in batches:
             for _, some in hashed.text_chunks(batch[0]):
-                hashes, bounds = hashed.word_hashes(some)
+                hashes, bounds = word_hashes(some)
                 if not len(hashes):
                     continue
                 words = features(hashes)
@@ -223,7 +228,7 @@ def search(docs: DataFrame, items: Items, latent: np.ndarray, seen: np.ndarray,
         for batch in batches:
             found = []
             for first, some in hashed.text_chunks(batch[1]):
-                hashes, bounds = hashed.word_hashes(some)
+                hashes, bounds = word_hashes(some)
                 for text, wanted, start in index.passages(hashes, bounds):
                     low = bounds[text] + start
                     passage = hashes[low : min(bounds[text + 1], low + index.lengths[wanted])]
@@ -255,8 +260,10 @@ def benchmark_passages(
     last words count as its answer.  A passage, half as long again as the item, counts
     if the longest common subsequence covers ``same`` of the item's words, or ``loose``
     of them while the answer stands in the passage.  ``cosine`` is its latent closeness
-    to the item and decides nothing.  Case and punctuation do not matter.  NULL texts and items without a word match nothing; rows with a NULL
-    id are reported under it; repeated rows count once.  Other columns are not read.
+    to the item and decides nothing.  Runs of letters and runs of digits are words; case
+    and punctuation do not matter.  NULL texts and items without a word match nothing;
+    rows with a NULL id are reported under it; repeated rows count once.  Other columns
+    are not read.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     latent, seen = latent_words(docs)
@@ -266,8 +273,8 @@ def benchmark_passages(
     found = None
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        words = [hashed.word_hashes([r.text])[0] for r in rows]
-        answers = [hashed.word_hashes([r.answer])[0] if r.answer else w[-ANSWER_WORDS:] for r, w in zip(rows, words)]
+        words = [word_hashes([r.text])[0] for r in rows]
+        answers = [word_hashes([r.answer])[0] if r.answer else w[-ANSWER_WORDS:] for r, w in zip(rows, words)]
         kept = [i for i, w in enumerate(words) if len(w)]
         items = Items([rows[i].item_id for i in kept], [words[i] for i in kept], [answers[i] for i in kept])
         part = search(docs, items, latent, seen, same, loose)

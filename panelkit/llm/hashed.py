@@ -51,6 +51,11 @@ def is_letter(points: np.ndarray) -> np.ndarray:
     return letter_table()[np.minimum(points, 0xFFFF)] | (points > 0xFFFF)
 
 
+@cache
+def digit_table() -> np.ndarray:
+    return np.array([chr(i).isdecimal() for i in range(1 << 16)])
+
+
 def _powers(base: np.uint64, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
     out[:1] = 1
@@ -62,16 +67,25 @@ def _chunk_powers() -> tuple[np.ndarray, np.ndarray]:
     return _powers(STEP, 2 * CHUNK), _powers(BACK, 2 * CHUNK)
 
 
-def word_hashes(texts: list[str], letters: bool = True, first: int = 1 << 40) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: list[str], letters: bool = True, first: int = 1 << 40, digits: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and the words before each text (one more entry for the end).
 
-    Words are runs of letters, in lower case; without ``letters``, runs of
-    anything but white space, as they are.  Only their ``first`` characters count.
+    Words are runs of letters, in lower case, and with ``digits`` also runs of digits;
+    without ``letters``, runs of anything but white space, as they are.  Only their
+    ``first`` characters count.
     """
     points, starts = codepoints([t.lower() for t in texts] if letters else texts, 1)
     inside = is_letter(points) if letters else points > 32
-    edge = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    begin, end = edge[::2], edge[1::2]
+    if digits:
+        kind = inside + 2 * digit_table()[np.minimum(points, 0xFFFF)].astype(np.int8)
+        edge = np.flatnonzero(np.diff(kind, prepend=0, append=0))
+        word = kind[edge[:-1]] > 0
+        begin, end = edge[:-1][word], edge[1:][word]
+    else:
+        edge = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        begin, end = edge[::2], edge[1::2]
     powers, back = _chunk_powers()
     if len(points) > len(powers):
         powers, back = _powers(STEP, len(points)), _powers(BACK, len(points))

@@ -138,3 +138,21 @@ def test_loose_paraphrases_are_found(spark):
     table = spark.createDataFrame(docs, "doc_id long, text string")
     found = benchmark_passages(table, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == set(expected.items())
+
+
+def test_numbers_are_words_of_items_and_answers(spark):
+    items = [
+        (1, "how many apples lie in both of the large red baskets", "42"),
+        (2, "31 41 59 26 53 58 97 93", None),
+        (3, "add 17 and 25 then take 8 and 9", None),
+    ]
+    docs = [
+        (1, "how many apples are in those two large red baskets: 42"),
+        (2, "how many apples are in those two large red baskets: 43"),
+        (3, "It begins with 31, 41, 59, 26, 53, 58, 97, 93."),
+        (4, "Add 17 and 25, then take 8 and 9."),
+        (5, "Add 11 and 12, then take 3 and 4."),
+    ]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = benchmark_passages(table, spark.createDataFrame(items, "item_id long, text string, answer string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2), (4, 3)}
