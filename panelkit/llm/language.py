@@ -120,9 +120,13 @@ def train(labelled: DataFrame, sample: int = 800) -> LanguageModel:
     return LanguageModel(languages, weights.astype(np.float32), float(min(losses, key=losses.get)))
 
 
+def with_letters(texts: list[str]) -> np.ndarray:
+    return np.array([any(map(str.isalpha, t)) for t in texts], bool)
+
+
 def languages(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Language and score of each text."""
-    letters = np.array([any(map(str.isalpha, t)) for t in texts])
+    letters = with_letters(texts)
     if not model.languages:
         return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     all_grams, starts = grams(texts)
@@ -155,6 +159,11 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
 
 def keep_determined(docs: DataFrame) -> DataFrame:
-    """The documents whose text has a language, by a model learned from the labelled ones among them."""
+    """The documents whose text has a language, by a model learned from the labelled ones among them.
+
+    Without any labelled document, every text with a letter stays.
+    """
     model = train(docs)
+    if not model.languages:
+        return hashed.keep_texts(docs, with_letters)
     return hashed.keep_texts(docs, lambda texts: languages(texts, model)[0] != UNDETERMINED)

@@ -39,6 +39,12 @@ def test_language_without_labels_or_rows(spark):
     assert language.identify(empty, language.train(empty)).count() == 0
 
 
+def test_texts_without_any_language_label_stay(spark, rng):
+    rows = [(i, sentence(rng), None) for i in range(20)] + [(i, text, None) for i, text in ODD]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in language.keep_determined(docs).collect()) == list(range(20))
+
+
 def test_quality_separates_made_up_junk(spark, rng):
     good = [(i, "\n".join(sentence(rng, words=12) for _ in range(5))) for i in range(120)]
     shout = [(200 + i, sentence(rng).upper().replace(" ", "!! ")) for i in range(12)]
