@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm import hashed
-from panelkit.sources.storage import stored
+from panelkit.sources.storage import numbered, stored
 
 BITS = 13
 WIDTH = 1 << BITS
@@ -284,6 +284,7 @@ def benchmark_passages(
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    found = stored(benchmark_passages(docs, benchmark).select("doc_id").distinct(), "benchmark-documents")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    """The documents that hold no benchmark item; each row is judged by its own text, whatever its ``doc_id``."""
+    rows = numbered(docs, "documents", "_row")
+    found = stored(benchmark_passages(rows, benchmark, id_col="_row").select("_row").distinct(), "benchmark-documents")
+    return rows.join(found, "_row", "left_anti").select(docs.columns)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components, spanning_links
-from panelkit.sources.storage import stored
+from panelkit.sources.storage import numbered, stored
 
 SEED = 42
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -171,9 +171,13 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, **settings) -> DataFrame:
-    """The documents without near-duplicates: of each group, the row with the smallest ``doc_id`` stays.
+    """The documents without near-duplicates: of each group, a row with the smallest ``doc_id`` stays.
 
-    Rows that repeat a ``doc_id`` count as one document, of which one row stays.
+    Each row is a document of its own, also if its ``doc_id`` is NULL or repeated.  A
+    row with a NULL ``doc_id`` stays only if its group has no other.
     """
-    kept = near_duplicates(docs, **settings).where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    rows = numbered(docs, "documents", "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    groups = near_duplicates(rows.select(order.alias("key"), "text"), id_col="key", **settings)
+    kept = groups.where("key = component_id").select("key._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

@@ -156,3 +156,11 @@ def test_numbers_are_words_of_items_and_answers(spark):
     table = spark.createDataFrame(docs, "doc_id long, text string")
     found = benchmark_passages(table, spark.createDataFrame(items, "item_id long, text string, answer string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2), (4, 3)}
+
+
+def test_only_rows_with_a_benchmark_item_go(spark):
+    item = "which of these seven rivers flows north through the old harbour town"
+    rows = [(None, f"Tell me, {item}?"), (None, "a clean text"), (5, item), (5, "another clean text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = without_benchmark(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {tuple(r) for r in clean.collect()} == {rows[1], rows[3]}

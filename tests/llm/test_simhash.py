@@ -61,6 +61,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted(groups, key=str)
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(WORDS[(k * 7 + i * i + i * k) % 12] + str((k * i) % 5) for i in range(80)) for k in range(1, 6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[4]), (9, texts[4]), (8, texts[4])]
+    assert len({plain_fingerprint(t) for t in texts}) == 5
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows[:4], rows[6]], key=str)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
