@@ -1,4 +1,4 @@
-"""Shards of near equal bytes, words and rows by vector bin packing.
+"""Shards of near equal bytes, tokens and rows by vector bin packing.
 
 Documents with equal texts form a group.  Large groups are placed one by one; the
 many small ones are first gathered into bundles by size class and hash, so the
@@ -11,19 +11,32 @@ shard by itself is split, by a hash of the document id.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.llm.token_store import word_ids
 from panelkit.sources.storage import stored
 
-#: A group is placed by itself if it holds more than one part in so many of all bytes, words or rows.
+#: A group is placed by itself if it holds more than one part in so many of all bytes, tokens or rows.
 LARGE = 4096
 #: Bundles of small groups in each size class (a power of two of their texts' bytes).
 BUNDLES = 64
 #: A group of more bytes than a shard's capacity is split into so many pieces; there are fewer such groups than shards.
 PIECES = 256
 ROWS_IN_SLICE = 20_000
-MEASURES = ("bytes", "words", "rows")
+MEASURES = ("bytes", "tokens", "rows")
+
+
+def token_counts(text: Column, tokenizer: str) -> Column:
+    """Tokens of each text by a word-wise tokenizer (``WordIds``), given as its JSON text."""
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        words = word_ids(tokenizer)
+        return pa.array([len(words.encode(x.as_py() or "")) // 4 for x in texts], pa.int64())
+
+    return count(text)
 
 
 def place(sizes: np.ndarray, shards: int) -> np.ndarray:
@@ -43,21 +56,25 @@ def place(sizes: np.ndarray, shards: int) -> np.ndarray:
     return out
 
 
-def pack_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_shards(
+    docs: DataFrame, shards: int, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """(id, size, text_crc32, law, shard, slot, grown_shard) of every row.
 
     ``size`` is the text's UTF-8 bytes plus 1, ``shard`` counts from 0, and ``slot``
     numbers the rows of a shard without gaps.  The law is ``bytes``: shards are near
     equal in size, so ``grown_shard`` (for a stable assignment by key) is NULL.  NULL
-    texts count as empty ones.  Repeated rows stay repeated; NULL ids are one key.
+    texts count as empty ones.  Tokens are those of ``tokenizer`` (see ``token_counts``);
+    without one, words between blanks stand in for them.  Repeated rows stay repeated; NULL ids are one key.
     Other columns are not read.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
+    words = F.length(text) - F.length(F.translate(text, " \n\t", "")) + 1
     rows = docs.select(
         F.col(id_col).alias("id"),
         (F.octet_length(text) + 1).cast("long").alias("bytes"),
-        (F.length(text) - F.length(F.translate(text, " \n\t", "")) + 1).cast("long").alias("words"),
+        (token_counts(text, tokenizer) if tokenizer else words.cast("long")).alias("tokens"),
         F.lit(1).cast("long").alias("rows"),
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("hash"),

@@ -52,8 +52,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put all documents into 16 shards of near equal bytes."""
-    return packing.pack_shards(table(spark, sf_dir, "documents"), 16)
+    """Put all documents into 16 shards of near equal bytes, and tokens as far as possible."""
+    return packing.pack_shards(table(spark, sf_dir, "documents"), 16, tokenizer_file(WORD_TOKENIZER).decode())
 
 
 def toxicity_severity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ import pytest
 
 from panelkit.llm.decontamination import benchmark_passages, without_benchmark
 from panelkit.llm.neighbours import nearest
-from panelkit.llm.packing import pack_shards
-from panelkit.llm.queries import URL_RULES
+from panelkit.llm.packing import pack_shards, token_counts
+from panelkit.llm.queries import URL_RULES, WORD_TOKENIZER, tokenizer_file
 from panelkit.llm.url_rules import judge_urls
 
 URLS = [
@@ -164,3 +164,16 @@ def test_only_rows_with_a_benchmark_item_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     clean = without_benchmark(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert {tuple(r) for r in clean.collect()} == {rows[1], rows[3]}
+
+
+def test_shards_balance_tokens_of_texts_without_blanks(spark):
+    tokenizer = tokenizer_file(WORD_TOKENIZER).decode()
+    # Equal bytes, but the texts of one script have many more tokens.
+    rows = [(i, ("水火木金土日月山" * 20 if i % 2 else "information " * 40)[: 160 if i % 2 else 470] + f"{i:010}") for i in range(64)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = {r.doc_id: r.n for r in docs.select("doc_id", token_counts(docs.text, tokenizer).alias("n")).collect()}
+    assert min(counts[i] for i in range(1, 64, 2)) > 2 * max(counts[i] for i in range(0, 64, 2))
+    shards = Counter()
+    for r in pack_shards(docs, 4, tokenizer).collect():
+        shards[r.shard] += counts[r.doc_id]
+    assert max(shards.values()) - min(shards.values()) < 0.1 * sum(shards.values()) / 4
