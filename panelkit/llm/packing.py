@@ -20,8 +20,9 @@ from panelkit.sources.storage import stored
 
 #: A group is placed by itself if it holds more than one part in so many of all bytes, tokens or rows.
 LARGE = 4096
-#: Bundles of small groups in each size class (a power of two of their texts' bytes).
+#: Least bundles of small groups in each size class (a power of two of their texts' bytes), and for each shard.
 BUNDLES = 64
+BUNDLES_OF_SHARD = 4
 #: A group of more bytes than a shard's capacity is split into so many pieces; there are fewer such groups than shards.
 PIECES = 256
 ROWS_IN_SLICE = 20_000
@@ -86,7 +87,8 @@ def pack_shards(
     large = F.lit(False)
     for measure, total in zip(MEASURES, totals, strict=True):
         large = large | (F.col(measure) > F.lit(total / LARGE))
-    bundle = F.floor(F.log2("each")) * BUNDLES + F.pmod("hash", F.lit(BUNDLES))
+    bundles_of_class = max(BUNDLES, BUNDLES_OF_SHARD * shards)
+    bundle = F.floor(F.log2("each")) * bundles_of_class + F.pmod("hash", F.lit(bundles_of_class))
     groups = groups.withColumn("large", large)
     alone = groups.where("large").orderBy("hash", "text_crc32", "each").collect()
     bundles = groups.where("NOT large").groupBy(bundle.alias("bundle")).agg(*sums).orderBy("bundle").collect()
@@ -111,7 +113,7 @@ def pack_shards(
     # At most 3 * LARGE groups are large, so both tables of placements are bounded and can be broadcast.
     found = (
         rows.withColumn("piece", F.when(F.col("hash").isin(split), piece))
-        .withColumn("bundle", F.floor(F.log2("bytes")) * BUNDLES + F.pmod("hash", F.lit(BUNDLES)))
+        .withColumn("bundle", F.floor(F.log2("bytes")) * bundles_of_class + F.pmod("hash", F.lit(bundles_of_class)))
         .alias("r")
         .join(F.broadcast(single.alias("s")), F.expr("r.hash = s.hash AND r.text_crc32 = s.text_crc32 AND r.bytes = s.bytes AND r.piece <=> s.piece"), "left")
         .join(F.broadcast(bundled), "bundle", "left")

@@ -177,3 +177,9 @@ def test_shards_balance_tokens_of_texts_without_blanks(spark):
     for r in pack_shards(docs, 4, tokenizer).collect():
         shards[r.shard] += counts[r.doc_id]
     assert max(shards.values()) - min(shards.values()) < 0.1 * sum(shards.values()) / 4
+
+
+def test_many_shards_all_get_texts(spark):
+    docs = spark.range(12000).selectExpr("id AS doc_id", "concat('text of equal length ', lpad(id, 6, '0')) AS text")
+    sizes = Counter(r.shard for r in pack_shards(docs, 100).select("shard").collect())
+    assert len(sizes) == 100 and max(sizes.values()) < 1.5 * min(sizes.values())
