@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm import (
-    decontamination, language, neighbours, packing, quality, simhash, token_store, toxicity, transducer, url_rules,
+    decontamination, language, neighbours, packing, quality, resampling, simhash, token_counts, token_store, toxicity,
+    transducer, url_rules,
 )
 from panelkit.sources.storage import run_folder
 
@@ -95,3 +96,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Piece ids of every document and the text decoded from them."""
     return transducer.encode_and_decode(table(spark, sf_dir, "documents"), tokenizer_file(PIECE_MODEL))
+
+
+def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and the rank of the five percent drawn by it."""
+    return resampling.resample(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def piece_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 4,096."""
+    return token_counts.count_tokens(table(spark, sf_dir, "documents"), tokenizer_file(PIECE_MODEL))

@@ -66,7 +66,7 @@ class Transducer:
         self.ranks = {p: -self.scores[i] for p, i in self.pieces.items()}
         self.edges: dict[str, tuple[list[tuple[float, str]], list[tuple[float, str]]]] = {}
 
-    def _edges(self, piece: str) -> tuple[list[tuple[float, str]], list[tuple[float, str]]]:
+    def merges(self, piece: str) -> tuple[list[tuple[float, str]], list[tuple[float, str]]]:
         """How a piece's own merges go: the rank of each next merge, with the piece's last and first part before it.
 
         Merges always join the best-scored neighbours, the leftmost first among equals.
@@ -86,7 +86,7 @@ class Transducer:
             self.edges[piece] = [*lasts, (inf, parts[-1])], [*firsts, (inf, parts[0])]
         return self.edges[piece]
 
-    def _stable(self, left: str, right: str) -> bool:
+    def stable(self, left: str, right: str) -> bool:
         """Whether two neighbouring pieces stay as they are when their joined text is merged.
 
         Follows both pieces' merges in order of rank; they fall apart if the parts at
@@ -94,7 +94,7 @@ class Transducer:
         """
         known = self.pairs.get((left, right))
         if known is None:
-            lasts, firsts = self._edges(left)[0], self._edges(right)[1]
+            lasts, firsts = self.merges(left)[0], self.merges(right)[1]
             i = j = 0
             known = True
             while known:
@@ -120,7 +120,7 @@ class Transducer:
                         before = last[start]
                         if before is None:
                             before = self._ending(word, start, last)
-                        if not before or self._stable(before, piece):
+                        if not before or self.stable(before, piece):
                             last[end] = piece
                             break
         return last[end]
@@ -149,7 +149,7 @@ class Transducer:
                 piece = word[start:end]
                 if piece in pieces and weight[start] < inf:
                     if merges:
-                        if not last[start] or self._stable(last[start], piece):
+                        if not last[start] or self.stable(last[start], piece):
                             weight[end], last[end] = weight[start], piece
                             break
                     elif (total := weight[start] - self.scores[pieces[piece]]) < weight[end]:
