@@ -61,13 +61,18 @@ def silver_partitioned_by_year(spark: SparkSession, root: str, path: str | None
 def refresh_years(spark: SparkSession, src, path: str, years: list[int]) -> DataFrame:
     """Replace the stored rows of ``years`` with freshly computed panel rows; other years stay.
 
-    Each refreshed year is written into its own partition folder in overwrite
-    mode, so a year the new computation lacks is left with no rows.  The year
-    predicate reaches every source scan, so a refresh reads only those years.
+    Spark writes the new rows beside the stored ones and swaps them in when all are
+    complete, so a failed refresh leaves every year as it was.  Only then are years
+    cleared for which the sources no longer hold rows.  The year predicate reaches
+    every source scan, so a refresh reads only those years.
     """
-    for year in sorted({int(y) for y in years}):
-        fresh = E.silver_panel(src, [year]).drop(S.PERIOD)
-        write_table(fresh, f"{path.rstrip('/')}/{S.PERIOD}={year}")
+    years = sorted({int(y) for y in years})
+    fresh = E.silver_panel(src, years)
+    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(S.PERIOD).parquet(path)
+    found = {r[0] for r in E.population_rows(src, years).select(S.PERIOD).distinct().collect()}
+    for year in years:
+        if year not in found:
+            write_table(fresh.drop(S.PERIOD).limit(0), f"{path.rstrip('/')}/{S.PERIOD}={year}")
     return read_partitioned_silver(spark, path)
 
 
