@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 # A plain integer text: optional blanks, optional minus sign, digits only.
 _INTEGER_TEXT = r"^\s*-?[0-9]+\s*$"
+# A plain decimal text: digits with an optional point and exponent.
+_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -48,9 +50,16 @@ def safe_long(c: Column | str, dtype: T.DataType | None = None) -> Column:
     return F.when(rounded < 2.0**63, rounded.try_cast("long"))
 
 
-def safe_double(c: Column | str) -> Column:
-    """Cast to a double, giving NULL for failures and for NaN."""
-    v = _col(c).try_cast("double")
+def safe_double(c: Column | str, dtype: T.DataType | None = None) -> Column:
+    """Cast to a double, giving NULL for failures and for NaN.
+
+    Pass ``dtype`` (the column's type) for texts: they must be plain decimal numbers as
+    a whole (``'5.5'``, ``' 1e3 '``), so ``'5.5*'``, ``'1.5d'``, ``'NaN'`` and ``'0x1p3'`` give NULL.
+    """
+    c = _col(c)
+    if isinstance(dtype, T.StringType):
+        return F.when(c.rlike(_DECIMAL_TEXT), F.trim(c).try_cast("double"))
+    v = c.try_cast("double")
     return F.when(~F.isnan(v), v)
 
 

@@ -73,16 +73,19 @@ def facet_weights(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     return out
 
 
-def _partition_hulls(keys: list[str]):
-    """Running hull per group over one partition's Arrow batches; memory stays at one batch plus hulls."""
+def reduce_partitions(keys: list[str], keep=hull_points):
+    """Task function that reduces a partition's Arrow batches to what ``keep`` leaves of each group.
+
+    Each batch is reduced together with what was left before, so memory stays at one batch plus the rest.
+    """
 
     def run(batches):
-        hulls: dict = {}
+        kept: dict = {}
         for pdf in batches:
             for grp, part in pdf.groupby(keys, sort=False, dropna=False):
-                prev = hulls.get(grp)
-                hulls[grp] = hull_points(part if prev is None else pd.concat([prev, part], ignore_index=True), keys)
-        yield from hulls.values()
+                prev = kept.get(grp)
+                kept[grp] = keep(part if prev is None else pd.concat([prev, part], ignore_index=True), keys)
+        yield from kept.values()
 
     return run
 
@@ -98,13 +101,48 @@ def frontier(points: DataFrame, group: str | list[str], r1: str, r2: str) -> Dat
     keys = [group] if isinstance(group, str) else list(group)
     key_ddl = ", ".join(f"{k} {points.schema[k].dataType.simpleString()}" for k in keys)
     base = points.select(*keys, F.col(r1).cast("double").alias("r1"), F.col(r2).cast("double").alias("r2"))
-    local = base.mapInPandas(_partition_hulls(keys), f"{key_ddl}, r1 double, r2 double")
+    local = base.mapInPandas(reduce_partitions(keys), f"{key_ddl}, r1 double, r2 double")
     weights = local.groupBy(*keys).applyInPandas(
         lambda pdf: facet_weights(pdf, keys), f"{key_ddl}, w1 double, w2 double"
     )
     return weights.groupBy(*keys).agg(F.collect_list(F.struct("w1", "w2")).alias("facets"))
 
 
+def _two_layers(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    """Points on the hull, and those on the hull of the rest; of equal points one lies on each."""
+    first = _upper_right_chain(pdf["r1"].to_numpy(float), pdf["r2"].to_numpy(float))
+    rest = pdf.drop(pdf.index[first])
+    return pd.concat([pdf.iloc[first][[*keys, "r1", "r2"]], hull_points(rest, keys)], ignore_index=True)
+
+
+def _without_each(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    """For each hull point of one group, the facet weights of the frontier that the other points make."""
+    out = []
+    for at in _upper_right_chain(pdf["r1"].to_numpy(float), pdf["r2"].to_numpy(float)):
+        rest = pdf.drop(pdf.index[at])
+        if len(rest):
+            facets = facet_weights(rest, keys)
+            point = pdf.iloc[at]
+            out.append([*(point[k] for k in keys), point["r1"], point["r2"], facets["w1"].tolist(), facets["w2"].tolist()])
+    return pd.DataFrame(out, columns=[*keys, "r1", "r2", "w1", "w2"])
+
+
+def frontiers_without_each(points: DataFrame, group: list[str], r1: str, r2: str) -> DataFrame:
+    """Per group and point of its frontier's hull (r1, r2), the ``facets`` of the frontier without that point.
+
+    Only the hull and the hull of all other points matter, so every partition
+    first reduces itself to these two layers.
+    """
+    key_ddl = ", ".join(f"{k} {points.schema[k].dataType.simpleString()}" for k in group)
+    base = points.select(*group, F.col(r1).cast("double").alias("r1"), F.col(r2).cast("double").alias("r2"))
+    layers = base.mapInPandas(reduce_partitions(group, _two_layers), f"{key_ddl}, r1 double, r2 double")
+    without = layers.groupBy(*group).applyInPandas(
+        lambda pdf: _without_each(pdf.reset_index(drop=True), group),
+        f"{key_ddl}, r1 double, r2 double, w1 array<double>, w2 array<double>",
+    )
+    return without.select(*group, "r1", "r2", F.arrays_zip("w1", "w2").alias("facets"))
+
+
 def efficiency(facets: Column, p1: Column, p2: Column) -> Column:
     """Largest ``w . p`` over the facet weights: the efficiency of point p against that frontier."""
     return F.aggregate(

@@ -358,3 +358,24 @@ def sql_spending_by_function(spark: SparkSession, root: str, base_year: int = 20
     """What the municipalities of each state paid per budget function in two years; amounts that are no number are left out."""
     years = {"base_year": base_year, "later_year": later_year}
     return sql_source(spark, root, SPENDING_BY_FUNCTION, [S.SPENDING], years)
+
+
+# ---------------------------------------------------------------- targets
+
+
+def ideb_target_attainment(spark: SparkSession, root: str) -> DataFrame:
+    """Municipalities whose municipal schools reached their projected quality index, per state, year and grade span."""
+    rows = E.score_rows(_src(spark, root), None).where(
+        F.col("anos_escolares").isin(S.EARLY_GRADES, S.LATE_GRADES) & F.col("id_municipio").isNotNull()
+    )
+    span = ["sigla_uf", "ano", "anos_escolares"]
+    best = rows.groupBy("id_municipio", *span).agg(
+        F.max(E.valid_score("ideb")).alias("score"), F.max(E.valid_score("projecao")).alias("target")
+    )
+    both = F.col("score").isNotNull() & F.col("target").isNotNull()
+    counts = best.groupBy(*span).agg(
+        F.count_if(both).alias("compared"),
+        F.count_if(both & (F.col("score") >= F.col("target"))).alias("met"),
+        F.count_if(~both).alias("not_compared"),
+    )
+    return counts.withColumn("met_share", F.try_divide("met", "compared"))

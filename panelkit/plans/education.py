@@ -119,12 +119,13 @@ def valid_enrolment(df: DataFrame, name: str = "quantidade_matricula"):
     return non_negative_or_null(_as_long(df, name))
 
 
-def valid_score(c):
-    return within_or_null(safe_double(c), S.SCORE_MIN, S.SCORE_MAX)
+def valid_score(c, dtype=None):
+    """A score within its range; ``dtype`` is the column's type, needed for texts."""
+    return within_or_null(safe_double(c, dtype), S.SCORE_MIN, S.SCORE_MAX)
 
 
-def valid_rate(c):
-    return non_negative_or_null(safe_double(c), is_float=True)
+def valid_rate(c, dtype=None):
+    return non_negative_or_null(safe_double(c, dtype), is_float=True)
 
 
 # ---------------------------------------------------------------- clean sources
@@ -159,23 +160,21 @@ def clean_enrolment(src, years: Years = S.STUDY_YEARS) -> DataFrame:
 
 def clean_scores(src, years: Years = S.STUDY_YEARS) -> DataFrame:
     """Largest valid early-grade and late-grade score per municipality, state and year."""
+    rows = score_rows(src, years)
     return pivot_max(
-        score_rows(src, years),
+        rows,
         ["id_municipio", "sigla_uf", "ano"],
         "anos_escolares",
         "ideb",
         {S.EARLY_GRADES: "ideb_iniciais", S.LATE_GRADES: "ideb_finais"},
-        valid_score,
+        lambda c: valid_score(c, rows.schema["ideb"].dataType),
     )
 
 
 def clean_dropout(src, years: Years = S.STUDY_YEARS) -> DataFrame:
-    return dropout_rows(src, years).select(
-        "id_municipio",
-        "ano",
-        valid_rate(F.col("taxa_abandono_ef_anos_iniciais")).alias("taxa_abandono_ef_anos_iniciais"),
-        valid_rate(F.col("taxa_abandono_ef_anos_finais")).alias("taxa_abandono_ef_anos_finais"),
-    )
+    rows = dropout_rows(src, years)
+    rates = ("taxa_abandono_ef_anos_iniciais", "taxa_abandono_ef_anos_finais")
+    return rows.select("id_municipio", "ano", *[valid_rate(c, rows.schema[c].dataType).alias(c) for c in rates])
 
 
 # ---------------------------------------------------------------- ratios

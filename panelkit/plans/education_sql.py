@@ -221,3 +221,41 @@ COMMON_YEARS_BALANCED_COMPLETE_CASES_SQL = (
     f"SELECT {_PANEL_COLUMNS} FROM ({COMMON_YEARS_LABELS_SQL}) WHERE class = 'complete'"
 )
 COMMON_YEARS_INCOMPLETE_CASES_SQL = f"SELECT {_PANEL_COLUMNS} FROM ({COMMON_YEARS_LABELS_SQL}) WHERE class = 'incomplete'"
+
+_WHOLE = ("populacao", "pib", "gastos_educacao", "quantidade_matricula")
+_FRACTIONAL = ("ideb_iniciais", "ideb_finais", "taxa_abandono_ef_anos_iniciais", "taxa_abandono_ef_anos_finais")
+
+
+def _neighbour(measure: str, pick: str, side: str) -> str:
+    return (
+        f"(SELECT {pick}({{'y': h.ano, 'v': h.{measure}::DOUBLE}}) FROM history h "
+        f"WHERE h.id_municipio = p.id_municipio AND h.ano {side} p.ano AND h.{measure} IS NOT NULL)"
+    )
+
+
+_NEIGHBOURS = ",\n  ".join(
+    f"{_neighbour(c, 'MAX', '<')} AS b_{c}, {_neighbour(c, 'MIN', '>')} AS a_{c}" for c in _WHOLE + _FRACTIONAL
+)
+_LINES = ", ".join(
+    f"b_{c}.v + (a_{c}.v - b_{c}.v) / (a_{c}.y - b_{c}.y) * (ano - b_{c}.y) AS l_{c}" for c in _WHOLE + _FRACTIONAL
+)
+_FILLED = ", ".join(
+    [f"COALESCE({c}, ROUND(l_{c})::BIGINT) AS {c}" for c in _WHOLE] + [f"COALESCE({c}, l_{c}) AS {c}" for c in _FRACTIONAL]
+)
+_FILLED_COUNT = " + ".join(f"({c} IS NULL AND l_{c} IS NOT NULL)::BIGINT" for c in _WHOLE + _FRACTIONAL)
+
+PANEL_GAP_INTERPOLATION_SQL = f"""
+WITH panel AS ({PANEL_ALL_YEARS_SQL}),
+history AS (SELECT id_municipio, ano, {", ".join(f"MAX({c}) AS {c}" for c in _WHOLE + _FRACTIONAL)}
+            FROM panel WHERE id_municipio IS NOT NULL GROUP BY ALL),
+near AS (SELECT p.*, {_NEIGHBOURS} FROM panel p WHERE ano IN {YEARS}),
+lines AS (SELECT *, {_LINES} FROM near),
+done AS (SELECT id_municipio, sigla_uf, ano, nome, {_FILLED}, {_FILLED_COUNT} AS filled FROM lines)
+SELECT id_municipio, sigla_uf, ano, populacao, nome, pib, gastos_educacao, quantidade_matricula, ideb_iniciais, ideb_finais,
+       taxa_abandono_ef_anos_iniciais, taxa_abandono_ef_anos_finais,
+       CASE WHEN populacao > 0 THEN ROUND(pib::DOUBLE / populacao * 100) / 100 END AS pib_per_capita,
+       CASE WHEN quantidade_matricula > 0
+            THEN ROUND(gastos_educacao::DOUBLE / quantidade_matricula * 100) / 100 END AS gasto_por_aluno,
+       filled
+FROM done
+"""

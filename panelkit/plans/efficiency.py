@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators.frontier import efficiency, frontier, reference_points, snap_to_one
+from panelkit.operators.convex_frontier import convex_frontier, least_input
+from panelkit.operators.frontier import efficiency, frontier, frontiers_without_each, reference_points, snap_to_one
 from panelkit.operators.regression import least_squares
 from panelkit.plans import study as S
 from panelkit.plans.analysis import complete_cases
@@ -308,3 +309,59 @@ def peer_clusters(cc: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     return assigned.select(
         "id_municipio", "sigla_uf", F.col("cluster").cast("int"), *PROFILE, distance.alias("distance")
     )
+
+
+# ---------------------------------------------------------------- returns to scale and outliers
+
+
+def variable_returns(cc: DataFrame) -> DataFrame:
+    """Efficiency of each unit against combinations of units of its own scale, and what its scale costs it.
+
+    ``scale_efficiency`` is the constant-returns efficiency over the variable-returns one.
+    """
+    units = frontier_units(cc)
+    constant = frontier(units, "ano", "p1", "p2").withColumnRenamed("facets", "rays")
+    variable = convex_frontier(units, ["ano"], "y1", "y2", "x")
+    crs = snap_to_one(efficiency(F.col("rays"), F.col("p1"), F.col("p2")))
+    vrs = F.greatest(snap_to_one(least_input(F.col("facets"), F.col("y1"), F.col("y2")) / F.col("x")), crs)
+    return units.join(constant, "ano").join(variable, "ano").select(
+        "id_municipio", "ano", vrs.alias("efficiency_vrs"), crs.alias("efficiency_crs"), (crs / vrs).alias("scale_efficiency")
+    )
+
+
+def frontier_variable_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Efficiency under variable returns to scale of each complete-case municipality per study year."""
+    return variable_returns(complete_cases(S.Sources(spark, root)))
+
+
+NOTICEABLE = 1e-6
+
+
+def outlier_influence(cc: DataFrame) -> DataFrame:
+    """For each unit on its year's frontier, the others' mean efficiency with and without it.
+
+    A data error that puts a unit on the frontier pulls down every unit that is
+    measured against it, which shows as a large gap and many affected units.
+    """
+    units = frontier_units(cc).select("id_municipio", "ano", "p1", "p2")
+    score = lambda: snap_to_one(efficiency(F.col("facets"), F.col("p1"), F.col("p2")))
+    scored = units.join(frontier(units, "ano", "p1", "p2"), "ano").withColumn("efficiency", score()).drop("facets")
+    years = scored.groupBy("ano").agg((F.count(F.lit(1)) - 1).alias("others"), F.sum("efficiency").alias("total"))
+    # Only units that gain from a removal are kept and summed: few per unit, as few facets bound each.
+    gained = scored.join(frontiers_without_each(units, ["ano"], "p1", "p2"), "ano").select(
+        "ano", "r1", "r2", (score() - F.col("efficiency")).alias("gain")
+    ).where("gain > 0")
+    gains = gained.groupBy("ano", F.col("r1").alias("p1"), F.col("r2").alias("p2")).agg(
+        F.sum("gain").alias("gain"), F.count_if(F.col("gain") > NOTICEABLE).alias("affected")
+    )
+    front = scored.where("efficiency = 1").join(years.where("others > 0"), "ano").join(gains, ["ano", "p1", "p2"], "left")
+    mean = (F.col("total") - 1) / F.col("others")
+    return front.select(
+        "id_municipio", "ano", "others", F.coalesce("affected", F.lit(0)).alias("affected"), mean.alias("mean_efficiency"),
+        (mean + F.coalesce("gain", F.lit(0.0)) / F.col("others")).alias("mean_efficiency_without"),
+    )
+
+
+def frontier_outlier_influence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each frontier municipality alone pulls down the others' efficiency."""
+    return outlier_influence(complete_cases(S.Sources(spark, root)))

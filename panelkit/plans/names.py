@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.functions import collapse_blanks, safe_long, unicode_normalize
+from panelkit.functions import collapse_blanks, fold_text, safe_long, unicode_normalize
 from panelkit.plans import study as S
 from panelkit.sources.json_docs import first_series, is_json, parse_response
 from panelkit.sources.sinks import read_written, write_table
@@ -99,6 +99,34 @@ def name_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("id", "api_nome", "dir_nome", status.alias("status"))
 
 
+STATE_SUFFIX = r"(?s)^(.*) - ([A-Z]{2})\z"
+
+
+def link_names(names: DataFrame, directory: DataFrame) -> DataFrame:
+    """Find the municipality behind each distinct text of the form ``name - XX``, where XX is its state.
+
+    Names are compared without regard to case, diacritics and surplus blanks.  Ambiguous
+    names are counted in ``candidates``, never guessed: ``id_municipio`` is given
+    only for a single candidate.  A text of another form has no state and no
+    candidates.  NULL texts are left out; NULL directory names match nothing.
+    """
+    texts = names.select("nome").where(F.col("nome").isNotNull()).distinct().select(
+        "nome",
+        F.when(F.col("nome").rlike(STATE_SUFFIX), F.regexp_extract("nome", STATE_SUFFIX, 2)).alias("sigla_uf"),
+        fold_text(F.regexp_extract("nome", STATE_SUFFIX, 1)).alias("_name"),
+    )
+    known = directory.where(F.col("nome").isNotNull()).select("id_municipio", "sigla_uf", fold_text("nome").alias("_name"))
+    known = known.groupBy("sigla_uf", "_name").agg(F.count(F.lit(1)).alias("n"), F.min("id_municipio").alias("id_municipio"))
+    return texts.join(known, ["sigla_uf", "_name"], "left").select(
+        "nome", "sigla_uf", F.coalesce("n", F.lit(0)).alias("candidates"), F.when(F.col("n") == 1, F.col("id_municipio")).alias("id_municipio")
+    )
+
+
+def name_to_id_linkage(spark: SparkSession, root: str) -> DataFrame:
+    """Municipality ids for the names of the stored responses, found by name and state alone."""
+    return link_names(flatten_names(read_source(spark, root, S.RESPONSES)), read_source(spark, root, S.DIRECTORY))
+
+
 DOCUMENT_STATUS = ("malformed", "empty", "no_series", "ok")
 
 

@@ -282,3 +282,19 @@ removed AS (SELECT * FROM old_rows EXCEPT ALL SELECT * FROM new_rows)
 SELECT {_PANEL_COLUMNS}, 'added' AS change FROM added
 UNION ALL
 SELECT {_PANEL_COLUMNS}, 'removed' AS change FROM removed"""
+
+IDEB_TARGET_ATTAINMENT_SQL = """
+WITH best AS (
+  SELECT id_municipio, sigla_uf, ano, anos_escolares,
+         MAX(ideb) FILTER (ideb BETWEEN 0 AND 10) AS score, MAX(projecao) FILTER (projecao BETWEEN 0 AND 10) AS target
+  FROM ideb_municipio
+  WHERE ensino = 'fundamental' AND rede = 'municipal' AND anos_escolares IN ('iniciais (1-5)', 'finais (6-9)')
+    AND id_municipio IS NOT NULL
+  GROUP BY ALL)
+SELECT sigla_uf, ano, anos_escolares,
+       COUNT(*) FILTER (score IS NOT NULL AND target IS NOT NULL) AS compared,
+       COUNT(*) FILTER (score >= target) AS met,
+       COUNT(*) FILTER (score IS NULL OR target IS NULL) AS not_compared,
+       met / NULLIF(compared, 0) AS met_share
+FROM best GROUP BY ALL
+"""

@@ -36,6 +36,11 @@ def test_safe_long_on_text(spark):
     assert got == [12, 12, None, None, None, None, None]
 
 
+def test_texts_count_as_numbers_only_as_a_whole(spark):
+    texts = ["5.5", " 7 ", "-.5", "1e3", "2.", "5.5*", "1.5d", "1.5F", "0x1p3", "NaN", "Infinity", "1 2", "", "5,5", None]
+    assert _values(spark, texts, "string", safe_double) == [5.5, 7.0, -0.5, 1000.0, 2.0] + [None] * 10
+
+
 def test_safe_double_on_text(spark):
     assert _values(spark, ["5.5", "5,5", "abc", "NaN"], "string", lambda c, _: safe_double(c)) == [5.5, None, None, None]
 
