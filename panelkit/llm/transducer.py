@@ -15,6 +15,7 @@ word, and the ids of words seen before are remembered.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 MARK = "▁"
+CLOSING = ".,;:!?\n"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 REMEMBERED = 500_000
@@ -61,6 +63,9 @@ class Transducer:
                        else p.piece.replace(MARK, " ").encode() for p in spec.pieces]
         self.output[self.unknown] = " ⁇ ".encode()
         self.breaks = not any("\n" in p for p in self.pieces)
+        after_letters = {b for p in self.pieces for a, b in pairwise(p) if a.isalpha()}
+        #: Marks that no piece joins to a letter before them, so a word and its closing marks have paths of their own.
+        self.closing = "".join(c for c in CLOSING if c not in after_letters)
         self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.ranks = {p: -self.scores[i] for p, i in self.pieces.items()}
@@ -173,7 +178,12 @@ class Transducer:
     def _word(self, word: str) -> bytes:
         found = self.words.get(word)
         if found is None:
-            found = self.words[word] = np.array(self.path(word), np.int32).tobytes()
+            stem = word.rstrip(self.closing)
+            if len(stem) < len(word) and stem[-1:].isalpha():
+                found = self._word(stem) + self._word(word[len(stem) :])
+            else:
+                found = array("i", self.path(word)).tobytes()
+            self.words[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
