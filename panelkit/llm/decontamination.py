@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm import hashed
-from panelkit.sources.storage import numbered, stored
+from panelkit.llm.rows import numbered
+from panelkit.sources.storage import stored
 
 BITS = 13
 WIDTH = 1 << BITS
@@ -285,6 +286,6 @@ def benchmark_passages(
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item; each row is judged by its own text, whatever its ``doc_id``."""
-    rows = numbered(docs, "documents", "_row")
-    found = stored(benchmark_passages(rows, benchmark, id_col="_row").select("_row").distinct(), "benchmark-documents")
-    return rows.join(found, "_row", "left_anti").select(docs.columns)
+    rows, number = numbered(docs, "documents")
+    found = stored(benchmark_passages(rows, benchmark, id_col=number).select(number).distinct(), "benchmark-documents")
+    return rows.join(found, number, "left_anti").select(docs.columns)

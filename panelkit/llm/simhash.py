@@ -3,13 +3,15 @@
 A fingerprint has 64 bits; a bit is set when more than half of the document's
 word shingles have it set in their hash.  Two fingerprints at most ``distance``
 bits apart always share a point that is at most half of that away from both.  So
-every distinct fingerprint emits all points of its ball, points are shuffled by
-their hash, and equal points link their fingerprints.  All fingerprints around
+every distinct fingerprint emits all points of its ball, points are shuffled into
+buckets, and equal points link their fingerprints.  All fingerprints around
 one point are within the distance of each other, so a chain of links per point
 is enough and no group of copies is expanded into pairs.
 
-A point travels as its fingerprint and the number of the flipped bit pattern,
-packed by task and bucket into binary columns: about two bytes a point.
+The bits are dealt into groups, and a point's bucket is made of the groups'
+parities.  A ball's points, few bits from its centre, then fall into few buckets.
+So a fingerprint travels once to each of these, and the bucket's task makes the
+points that belong there: some hundred bytes a fingerprint for thousands of points.
 """
 
 from __future__ import annotations
@@ -24,14 +26,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components, spanning_links
-from panelkit.sources.storage import numbered, stored
+from panelkit.llm.rows import numbered
+from panelkit.sources.storage import stored
 
 SEED = 42
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SHINGLES_AT_ONCE = 1 << 16
-FINGERPRINTS_AT_ONCE = 2048
-POINTS_IN_BUCKET = 6_000_000
+FINGERPRINTS_AT_ONCE = 1 << 16
+FINGERPRINTS_IN_TASK = 200_000
+POINTS_IN_BUCKET = 2_000_000
 
 
 def fingerprint(text: bytes | None, words: int) -> int:
@@ -73,66 +77,65 @@ def ball(radius: int) -> np.ndarray:
     return np.array([sum(x) for k in range(radius + 1) for x in combinations(bits, k)], np.uint64)
 
 
-def bucket_of(points: np.ndarray, buckets: int) -> np.ndarray:
-    return ((points * MIX) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+def parities(values: np.ndarray, groups: int) -> np.ndarray:
+    """Parity of the set bits in each group (every ``groups``-th bit), as one number."""
+    out = np.zeros(len(values), np.uint64)
+    for group in range(groups):
+        bits = np.uint64(sum(1 << i for i in range(group, 64, groups)))
+        out |= (np.bitwise_count(values & bits).astype(np.uint64) & np.uint64(1)) << np.uint64(group)
+    return out
 
 
-def emit_points(radius: int, buckets: int):
-    """Task function: distinct fingerprints in, one packed row for each bucket and some thousand fingerprints out."""
+def send_fingerprints(radius: int, groups: int):
+    """Task function: distinct fingerprints in, one packed row for each bucket that holds points of their balls out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        masks = ball(radius)
+        moves = np.unique(parities(ball(radius), groups))
         for batch in batches:
             values = batch[0].to_numpy(zero_copy_only=False).view(np.uint64)
             for at in range(0, len(values), FINGERPRINTS_AT_ONCE):
                 some = values[at : at + FINGERPRINTS_AT_ONCE]
-                to = bucket_of(some[:, None] ^ masks, buckets).ravel()
-                to = to.astype(np.uint16 if buckets <= 1 << 16 else np.int64)
+                to = (parities(some, groups)[:, None] ^ moves).ravel()
                 order = np.argsort(to, kind="stable")
-                cuts = np.searchsorted(to[order], np.arange(buckets + 1))
-                owner = order // len(masks)
-                flipped = order - owner * len(masks)
-                out = []
-                for k, (lo, hi) in enumerate(pairwise(cuts.tolist())):
-                    if lo < hi:
-                        counts = np.bincount(owner[lo:hi], minlength=len(some))
-                        has = counts > 0
-                        out.append(
-                            (k, some[has].tobytes(), counts[has].astype(np.uint32).tobytes(),
-                             flipped[lo:hi].astype(np.uint32 if len(masks) > 1 << 16 else np.uint16).tobytes())
-                        )
-                columns = [pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), POINT_TYPES, strict=True)]
-                yield pa.record_batch(columns, ["bucket", "fingerprints", "counts", "flipped"])
+                cuts = np.flatnonzero(np.diff(to[order], prepend=to[order[:1]] + np.uint64(1)))
+                packed = some[order // len(moves)]
+                parts = [packed[lo:hi].tobytes() for lo, hi in pairwise([*cuts.tolist(), len(packed)])]
+                yield pa.record_batch([pa.array(to[order][cuts].astype(np.int64)), pa.array(parts, pa.binary())], ["bucket", "fingerprints"])
 
     return run
 
 
-POINT_TYPES = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+def hashed_place(points: np.ndarray, places: int) -> np.ndarray:
+    return ((points * MIX) >> np.uint64(32)) * np.uint64(places) >> np.uint64(32)
 
 
-def link_points(radius: int):
+def link_points(radius: int, groups: int):
     """Task function: the packed rows of one bucket in, links between fingerprints that share a point out."""
 
     def run(table: pa.Table) -> pa.Table:
         masks = ball(radius)
-        kind = np.uint32 if len(masks) > 1 << 16 else np.uint16
-        read = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
-        owners, counts = read("fingerprints", np.uint64), read("counts", np.uint32)
-        points = np.repeat(owners, counts) ^ masks[read("flipped", kind)]
+        moves = parities(masks, groups)
+        sent = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table["fingerprints"]])
+        across = parities(sent, groups) ^ np.uint64(table["bucket"][0].as_py())
+        points, owners = [], []
+        for move in np.unique(across):
+            near, flips = sent[across == move], masks[moves == move]
+            points.append((near[:, None] ^ flips).ravel())
+            owners.append(np.repeat(near, len(flips)))
+        points, owners = np.concatenate(points), np.concatenate(owners)
         ordered = np.sort(points)
         shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
         del ordered
         # A bitmap of the shared points' hashes leaves few entries to sort together with their owners.
         seen = np.zeros(1 << 22, bool)
-        seen[bucket_of(shared, 1 << 22)] = True
-        kept = np.flatnonzero(seen[bucket_of(points, 1 << 22)])
-        points, owners = points[kept], owners[np.searchsorted(np.cumsum(counts), kept, side="right")]
+        seen[hashed_place(shared, 1 << 22)] = True
+        kept = seen[hashed_place(points, 1 << 22)]
+        points, owners = points[kept], owners[kept]
         order = np.argsort(points, kind="stable")
         points, owners = points[order], owners[order]
         same = points[1:] == points[:-1]
         a, b = owners[:-1][same], owners[1:][same]
-        near = np.bitwise_count(a ^ b) <= 2 * radius
-        a, b = spanning_links(a[near].view(np.int64), b[near].view(np.int64))
+        a, b = spanning_links(a.view(np.int64), b.view(np.int64))
         return pa.table({"a": a, "b": b})
 
     return run
@@ -154,15 +157,18 @@ def near_duplicates(
     rows = stored(fingerprints(docs, words, id_col, text_col), "fingerprints")
     nodes = rows.groupBy("fingerprint").agg(F.min("id").alias("first"))
     radius = distance // 2
-    buckets = max(1, -(-nodes.count() * len(ball(radius)) // POINTS_IN_BUCKET))
+    count = nodes.count()
+    # The number of buckets, a power of two, grows with the fingerprints, so that a bucket's points fit a task.
+    groups = min(64, (count * len(ball(radius)) // POINTS_IN_BUCKET).bit_length())
     links = (
         nodes.select("fingerprint")
-        .mapInArrow(emit_points(radius, buckets), "bucket long, fingerprints binary, counts binary, flipped binary")
+        .repartition(1 + count // FINGERPRINTS_IN_TASK)
+        .mapInArrow(send_fingerprints(radius, groups), "bucket long, fingerprints binary")
         .groupBy("bucket")
-        .applyInArrow(link_points(radius), "a long, b long")
+        .applyInArrow(link_points(radius, groups), "a long, b long")
     )
-    groups = connected_components(links).withColumnRenamed("node", "fingerprint")
-    nodes = nodes.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    nodes = nodes.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
     named = nodes.join(smallest, "component").select("fingerprint", "component_id")
     return rows.join(named, "fingerprint").select(
@@ -176,8 +182,8 @@ def keep_one_of_each(docs: DataFrame, **settings) -> DataFrame:
     Each row is a document of its own, also if its ``doc_id`` is NULL or repeated.  A
     row with a NULL ``doc_id`` stays only if its group has no other.
     """
-    rows = numbered(docs, "documents", "_row")
-    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    rows, number = numbered(docs, "documents")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", number)
     groups = near_duplicates(rows.select(order.alias("key"), "text"), id_col="key", **settings)
-    kept = groups.where("key = component_id").select("key._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    kept = groups.where("key = component_id").select(f"key.{number}")
+    return rows.join(kept, number, "left_semi").select(docs.columns)

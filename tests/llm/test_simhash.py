@@ -2,10 +2,13 @@
 
 import re
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from panelkit.llm import simhash
 from panelkit.llm.components import connected_components
+from panelkit.llm.decontamination import without_benchmark
 from panelkit.llm.simhash import keep_one_of_each, near_duplicates
 
 WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
@@ -53,6 +56,13 @@ def test_groups_equal_brute_force(spark):
     assert len({r[2] for r in found}) < len(rows)
 
 
+@pytest.mark.parametrize("points", [1000, 20_000])
+def test_many_buckets_give_the_same_groups(spark, monkeypatch, points):
+    monkeypatch.setattr(simhash, "POINTS_IN_BUCKET", points)
+    docs = spark.createDataFrame(made_up_rows(), "doc_id long, text string")
+    assert sorted((tuple(r) for r in near_duplicates(docs).collect()), key=str) == plain_groups(made_up_rows())
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(made_up_rows(), "doc_id long, text string")
     groups = {r[2] for r in plain_groups(made_up_rows())}
@@ -69,6 +79,16 @@ def test_different_texts_stay_whatever_their_ids(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows[:4], rows[6]], key=str)
 
 
+def test_stages_keep_a_column_that_is_named_like_a_row_number(spark):
+    docs = spark.createDataFrame([(1, "one two three four five", "mine"), (2, "one two three four five", "yours")],
+                                 "doc_id long, text string, _Row string")
+    kept = keep_one_of_each(docs)
+    assert kept.columns == docs.columns and list(map(tuple, kept.collect())) == [(1, "one two three four five", "mine")]
+    items = spark.createDataFrame([("a", "something else that nobody wrote here at all")], "item_id string, text string")
+    clean = without_benchmark(docs, items)
+    assert clean.columns == docs.columns and sorted(map(tuple, clean.collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
