@@ -13,7 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,8 +39,3 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def numbered(df: DataFrame, job: str, number: str) -> DataFrame:
-    """The stored rows with a column that tells each from all others, also where they repeat or have no key."""
-    return stored(df.withColumn(number, F.monotonically_increasing_id()), job)
