@@ -13,6 +13,7 @@ form of the matrix), written by Spark's own writer to any storage it reaches.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,7 @@ from tokenizers import Tokenizer
 
 BLOCK = 512
 TOKENS_IN_SHARD = 1 << 20
+#: Words in a worker's newer memory; the older one holds no more.
 WORDS_REMEMBERED = 400_000
 
 
@@ -129,40 +131,53 @@ class WordIds(dict):
     """Ids of a text's words as little-endian bytes, each word encoded once and remembered.
 
     Holds for tokenizers that drop white space and never join words.  Plain Latin
-    words with trailing marks go to the model piece by piece; all other words
-    pass through the whole tokenizer.
+    words and the marks behind them go to the model by themselves; all other words
+    pass through the whole tokenizer.  When the memory is full, the words met since
+    it was last full stay within reach.
     """
 
-    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,!?;:|*%$#&]*)")
+    MARKS = ".,!?;:|*%$#&"
+    LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]*")
     #: Character that stands for each byte in byte-level vocabularies: printable ones for themselves.
     SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
+        self.packed = [struct.pack("<I", i) for i in range(1 + max(self.tokenizer.get_vocab().values()))]
         hidden = [b for b in range(256) if b not in self.SHOWN]
         self.letters = {b: b for b in self.SHOWN} | {b: 256 + i for i, b in enumerate(hidden)}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.parts: dict[str, bytes] = {}
+        self.older: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
 
     def _part(self, part: str) -> bytes:
-        if part not in self.parts:
-            shown = part.encode().decode("latin-1").translate(self.letters)
-            found = self.tokenizer.model.tokenize(shown)
-            if len(self.parts) >= WORDS_REMEMBERED:
-                self.parts = {"": b""}
-            self.parts[part] = np.array([t.id for t in found], "<u4").tobytes()
-        return self.parts[part]
+        ids = self.older[1].get(part)
+        if ids is None:
+            shown = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            packed = self.packed
+            ids = b"".join([packed[token.id] for token in self.model.tokenize(shown)])
+        self.parts[part] = ids
+        return ids
 
     def __missing__(self, word: str) -> bytes:
-        if plain := self.PLAIN.fullmatch(word):
-            ids = self._part(plain[1].lower()) + self._part(plain[2])
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.older[0].get(word)
+        if ids is None:
+            stem = word.rstrip(self.MARKS)
+            if self.LETTERS.fullmatch(stem):
+                marks, stem = word[len(stem) :], stem.lower()
+                ids = (self.parts.get(stem) or self._part(stem)) if stem else b""
+                if marks:
+                    ids += self.parts.get(marks) or self._part(marks)
+            else:
+                ids = b"".join([self.packed[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
         self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         if len(self) > WORDS_REMEMBERED:
+            self.older = dict(self), self.parts
+            self.parts = {}
             self.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
