@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 BLOCK = 512
-TOKENS_IN_SHARD = 1 << 20
+#: Small enough for a processor's cache, which building and unpacking depend on.
+TOKENS_IN_SHARD = 1 << 18
 #: Words in a worker's newer memory; the older one holds no more.
 WORDS_REMEMBERED = 400_000
 
@@ -48,9 +49,9 @@ class WaveletMatrix:
             ones = (ids >> (bits - 1 - level) & 1).astype(bool)
             packed = np.packbits(ones, bitorder="little")
             planes[level, : len(packed)] = packed
-            left = ids[~ones]
+            left = ids.take(np.flatnonzero(~ones))  # faster than selecting by a mask of random bits
             zeros[level] = len(left)
-            ids = np.concatenate([left, ids[ones]])
+            ids = np.concatenate([left, ids.take(np.flatnonzero(ones))])
         in_block = np.bitwise_count(planes.view(np.uint64)).reshape(bits, -1, BLOCK // 64).sum(axis=2, dtype=np.uint32)
         ranks = np.cumsum(in_block, axis=1, dtype=np.uint32) - in_block
         return cls(len(planes[0]) and int(zeros[0] + in_block[0].sum()), planes, zeros, ranks)
@@ -74,8 +75,8 @@ class WaveletMatrix:
         for level in reversed(range(self.bits)):
             ones = np.unpackbits(self.planes[level], count=self.size, bitorder="little").view(bool)
             here = np.empty_like(below)
-            here[~ones] = below[: self.zeros[level]]
-            here[ones] = below[self.zeros[level] :] | (1 << (self.bits - 1 - level))
+            here[np.flatnonzero(~ones)] = below[: self.zeros[level]]
+            here[np.flatnonzero(ones)] = below[self.zeros[level] :] | (1 << (self.bits - 1 - level))
             below = here
         return below
 
