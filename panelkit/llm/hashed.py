@@ -112,19 +112,26 @@ def keep_texts(docs: DataFrame, decide: Callable[[list[str]], np.ndarray], text:
     return docs.mapInArrow(run, docs.schema)
 
 
-def sample_texts(rows: DataFrame, group: str, limit: int, text: str = "text") -> DataFrame:
+def sample_texts(
+    rows: DataFrame, group: str, limit: int, text: str = "text", labels: DataFrame | None = None, key: str = "doc_id"
+) -> DataFrame:
     """At most ``limit`` different texts of each group, one row each.
 
     They are those with the smallest hashes in each of the group's slices.  A slice is
     short enough for Spark to cut it in every task before the shuffle, so each task
-    sends at most ``SLICE`` hashes of it.
+    sends at most ``SLICE`` hashes of it.  The group may stand in ``labels``, a table
+    with the same ``key``: only keys and hashes are joined with it, never whole texts.
     """
-    marked = rows.where(F.col(text).isNotNull() & F.col(group).isNotNull()).withColumn("_hash", F.xxhash64(text))
+    marked = rows.where(F.col(text).isNotNull()).withColumn("_hash", F.xxhash64(text))
+    grouped, same = marked, [group, "_hash"]
+    if labels is not None:
+        grouped, same = marked.select(key, "_hash").join(labels.select(key, group), key), ["_hash"]
+        marked = marked.select(text, "_hash")
     slices = -(-limit // SLICE)
     order = Window.partitionBy(group, F.pmod("_hash", F.lit(slices))).orderBy("_hash")
-    chosen = marked.select(group, "_hash").distinct().withColumn("_n", F.row_number().over(order))
-    chosen = chosen.where(F.col("_n") <= limit // slices).drop("_n")
-    return marked.join(F.broadcast(chosen), [group, "_hash"]).dropDuplicates([group, "_hash"])
+    chosen = grouped.where(F.col(group).isNotNull()).select(group, "_hash").distinct()
+    chosen = chosen.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= limit // slices).drop("_n")
+    return marked.join(F.broadcast(chosen), same).dropDuplicates([group, "_hash"])
 
 
 class FollowTheLeader:

@@ -60,8 +60,7 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expected severity of every document, learned from the labelled ones."""
     docs = table(spark, sf_dir, "documents")
-    labels = table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    return toxicity.score_severity(docs, toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return toxicity.score_severity(docs, toxicity.train(docs, labels=table(spark, sf_dir, "labels")))
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

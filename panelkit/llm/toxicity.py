@@ -51,7 +51,9 @@ def feature_counts(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.unique(rows[:, lo:hi], return_counts=True)
 
 
-def labelled_words(labelled: DataFrame, sample: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+def labelled_words(
+    texts: DataFrame, sample: int, labels: DataFrame | None = None, id_col: str = "doc_id"
+) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """(toxic, words, counts) of at most ``sample`` different texts with each label."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,8 +67,11 @@ def labelled_words(labelled: DataFrame, sample: int) -> list[tuple[int, np.ndarr
                     ["toxic", "words", "counts"],
                 )
 
-    rows = labelled.select(F.col("toxic").cast("int"), "text").where("toxic IN (0, 1)")
-    rows = hashed.sample_texts(rows, "toxic", sample).select("toxic", "text")
+    if labels is None:
+        texts = texts.select(F.col("toxic").cast("int"), "text").where("toxic IN (0, 1)")
+    else:
+        labels = labels.select(id_col, F.col("toxic").cast("int")).where("toxic IN (0, 1)")
+    rows = hashed.sample_texts(texts, "toxic", sample, labels=labels, key=id_col).select("toxic", "text")
     rows = rows.mapInArrow(run, "toxic int, words binary, counts binary").collect()
     rows.sort(key=lambda r: (r.toxic, bytes(r.words)))
     return [(r.toxic, np.frombuffer(r.words, np.int32), np.frombuffer(r.counts, np.int32)) for r in rows]
@@ -93,13 +98,18 @@ def severity_grades(texts: list[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarr
     return np.array([t[0] for t in texts]) + (held > middle)
 
 
-def train(labelled: DataFrame, sample: int = 3000, steps: int = 60_000, rate: float = 1.0, l1: float = 0.5) -> SeverityModel:
+def train(
+    labelled: DataFrame, sample: int = 3000, steps: int = 60_000, rate: float = 1.0, l1: float = 0.5,
+    labels: DataFrame | None = None, id_col: str = "doc_id",
+) -> SeverityModel:
     """Learn from (text, toxic) rows, at most ``sample`` different texts with each label.
 
-    Rows with a NULL or a label other than 0 and 1 are left out.  The learner is shown
+    If the labels are a table of their own, give it as ``labels`` (id, toxic) and the
+    texts as (id, text) rows.  That moves only the learning texts between tasks, which a
+    join beforehand would do with all.  Rows with a NULL or a label other than 0 and 1 are left out.  The learner is shown
     about ``steps`` texts, going over them as often as that takes.
     """
-    texts = labelled_words(labelled, sample)
+    texts = labelled_words(labelled, sample, labels, id_col)
     if len({t[0] for t in texts}) < 2:
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
     grades = severity_grades(texts)

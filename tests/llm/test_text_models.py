@@ -1,10 +1,11 @@
 """Quality, toxicity and language models on small made-up corpora, with held-out rows and odd texts."""
 
 import random
+import re
 
 import pytest
 
-from panelkit.llm import language, quality, toxicity
+from panelkit.llm import hashed, language, quality, toxicity
 
 ODD = [(9001, None), (9002, ""), (9003, " \n"), (9004, "12 34 ..."), (None, None), (9001, None)]
 SYLLABLES = {"aa": "ba do ki mu ne ra so ti".split(), "bb": "xel qor zil vun jax wep hyk gym".split()}
@@ -92,5 +93,19 @@ def test_severity_of_held_out_texts(spark, rng):
     assert {r.severity for r in toxicity.score_severity(docs, nothing).collect()} == {0.0}
 
 
+def test_texts_stay_in_place_while_labels_are_joined(spark, capsys):
+    docs = spark.createDataFrame([(i, f"text {i % 40}") for i in range(60)] + [(None, "no id"), (60, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 62, 3)] + [(1, None), (None, 1)], "doc_id long, toxic int")
+    found = hashed.sample_texts(docs, "toxic", 100, labels=labels)
+    joined = docs.join(labels, "doc_id")
+    assert {(r.toxic, r.text) for r in found.collect()} == {
+        (r.toxic, r.text) for r in joined.collect() if r.toxic is not None and r.text is not None
+    }
+    assert found.count() == hashed.sample_texts(joined, "toxic", 100).count()
+    found.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len(moved) > 3 and not any("text#" in columns for columns in moved)
+
+
 def count(row, bad):
     return sum(row[1].count(b) for b in bad)
