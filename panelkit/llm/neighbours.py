@@ -1,14 +1,20 @@
-"""Approximate nearest neighbours by cosine through a permutation index.
+"""Nearest neighbours by cosine through a permutation index, checked exactly.
 
 Every vector is described by its nearest pivots in order.  The index holds, for
 blocks of vectors, one inverted file per pivot with the vectors that have it and
 at which place.  A query adds up, over its own pivots' files, how far the places
 differ (Spearman's footrule over the shared pivots); the best share of each
 block is then ranked by exact cosine.
+
+Pivot orders alone miss neighbours where vectors are sparse or have many dimensions.
+So the worst of a query's best finds becomes a bar, and all vectors that reach it are
+looked up.  Those that share their nearest pivot form a group; a group is passed over
+if the angles to its pivot show that none of it can reach the bar.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,7 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 8192
-QUERIES_AT_ONCE = 1024
+QUERIES_AT_ONCE = 256
+#: Rounding errors of a cosine and of an angle stay below these.
+COSINE_SLACK, ANGLE_SLACK = 1e-12, 1e-6
 
 
 def unit_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -54,13 +62,44 @@ def search_block(stored: np.ndarray, orders: np.ndarray, wanted: np.ndarray, piv
         yield np.argpartition(-total, keep - 1)[:keep]
 
 
+def angles(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(vectors @ pivots.T, -1, 1))
+
+
+def bar(scores: np.ndarray, k: int) -> float:
+    """The ``k``-th best score, or one that all reach if there are fewer."""
+    return np.partition(scores, -k)[-k] - COSINE_SLACK if len(scores) >= k else -2.0
+
+
+def reaching(
+    vectors: np.ndarray, first: np.ndarray, targets: np.ndarray, pivots: np.ndarray, bars: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs (target, vector) whose cosine reaches the target's bar; vectors are sorted by ``first``, their nearest pivot."""
+    away = angles(targets, pivots)
+    names, starts = np.unique(first, return_index=True)
+    for pivot, lo, hi in zip(names, starts, [*starts[1:], len(first)], strict=True):
+        group, at = vectors[lo:hi], away[:, pivot]
+        spread = angles(group, pivots[pivot])
+        # Two vectors are at least as far apart as their angles to a third one differ.
+        gap = np.maximum(at - spread.max(), spread.min() - at) - ANGLE_SLACK
+        asked = np.flatnonzero(np.cos(np.maximum(gap, 0)) >= bars)
+        target, member = np.nonzero(targets[asked] @ group.T >= bars[asked, None])
+        yield asked[target], lo + member
+
+
+def paired_cosines(targets: np.ndarray, asker: np.ndarray, vectors: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Cosine of each pair, computed row by row: a matrix product may round those of equal vectors differently."""
+    slices = (slice(at, at + BLOCK) for at in range(0, len(near), BLOCK))
+    return np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", targets[asker[x]], vectors[near[x]]) for x in slices)])
+
+
 def nearest(
     table: DataFrame,
     every: int,
     k: int = 5,
     pivots: int = 128,
-    places: int = 64,
-    share: float = 0.25,
+    places: int = 16,
+    share: float = 0.05,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -71,7 +110,8 @@ def nearest(
     part, all are returned.  Rows with a NULL id or with a vector that is NULL, zero
     or not finite take no part; of rows that repeat an id, one does.  All vectors must have the same
     length.  ``pivots`` vectors of the table describe the others by their ``places``
-    nearest pivots; ``share`` of every block of vectors is compared exactly.
+    nearest pivots; the best of the ``share`` of every block with the likest pivots set
+    the bar for all others.  These three only decide the speed: no nearer vector is missed.
     """
     rows = unit_vectors(table, id_col, vector_col).dropDuplicates(["id"])
     picked = rows.select("vector", F.xxhash64("vector").alias("hash")).distinct().orderBy("hash").limit(pivots)
@@ -85,13 +125,14 @@ def nearest(
         # Of equal vectors only the k + 1 smallest ids can be among the nearest: one may be the query itself.
         copies = Window.partitionBy("vector").orderBy("id")
         stored = rows.withColumn("_n", F.row_number().over(copies)).where(F.col("_n") <= k + 1).drop("_n")
-        # Each block of queries meets each block of vectors in a task of its own.
+        # Each block of queries meets each block of vectors in a task of its own.  Both sides' numbers must have
+        # the same type: equal numbers of different types go to different tasks.
         queries = rows.where(F.col("id") % every == 0)
         sizes = rows.agg(F.count("*"), F.count_if(F.col("id") % every == 0)).first()
         blocks, parts = (max(1, -(-n // BLOCK)) for n in sizes)
-        stored = stored.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+        stored = stored.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
         stored = stored.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-        queries = queries.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
+        queries = queries.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
         queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
         def search(here: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
@@ -99,16 +140,24 @@ def nearest(
             if len(here) and len(wanted):
                 ids, vectors = here["id"].to_numpy(), unit(as_matrix(here["vector"]))
                 orders = nearest_pivots(vectors, marks, width)
+                by_pivot = np.argsort(orders[:, 0], kind="stable")
+                ids, vectors, orders = ids[by_pivot], vectors[by_pivot], orders[by_pivot]
                 for at in range(0, len(wanted), QUERIES_AT_ONCE):
                     some = wanted.iloc[at : at + QUERIES_AT_ONCE]
-                    targets = unit(as_matrix(some["vector"]))
+                    own, targets = some["id"].to_numpy(), unit(as_matrix(some["vector"]))
                     asked = nearest_pivots(targets, marks, width)
                     hits = search_block(ids, orders, asked, len(marks), share, 4 * k)
-                    for own, target, hit in zip(some["id"].to_numpy(), targets, hits, strict=True):
-                        hit = hit[ids[hit] != own]
-                        score = vectors[hit] @ target
-                        best = np.lexsort((ids[hit], -score))[:k]
-                        out.append((np.full(len(best), own), ids[hit][best], score[best]))
+                    found = zip(own, targets, hits, strict=True)
+                    bars = np.array([bar(vectors[hit[ids[hit] != me]] @ target, k) for me, target, hit in found])
+                    pairs = reaching(vectors, orders[:, 0], targets, marks, bars)
+                    asker, near = map(np.concatenate, zip(*pairs, strict=True))
+                    other = own[asker] != ids[near]
+                    asker, near = asker[other], near[other]
+                    score = paired_cosines(targets, asker, vectors, near)
+                    order = np.lexsort((ids[near], -score, asker))
+                    asker, near, score = asker[order], near[order], score[order]
+                    best = np.arange(len(asker)) - np.searchsorted(asker, asker) < k
+                    out.append((own[asker[best]], ids[near[best]], score[best]))
             return pd.DataFrame(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*out)), strict=True)))
 
         found = stored.groupBy("block", "part").cogroup(queries.groupBy("block", "part")).applyInPandas(search, schema)

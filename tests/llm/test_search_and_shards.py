@@ -5,8 +5,10 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from panelkit.llm import neighbours
 from panelkit.llm.decontamination import benchmark_passages, without_benchmark
 from panelkit.llm.neighbours import nearest
 from panelkit.llm.packing import pack_shards, token_counts
@@ -90,6 +92,41 @@ def test_nearest_equals_brute_force(spark):
     assert nearest(table.limit(0), every=50).count() == 0
 
 
+@pytest.fixture()
+def many_tasks(spark, monkeypatch):
+    """Small blocks, each in a task of its own, as in a large table."""
+    monkeypatch.setattr(neighbours, "BLOCK", 15)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_all_blocks_of_vectors_meet_all_blocks_of_queries(spark, many_tasks):
+    vectors = [(i, [math.cos(i * i), math.sin(i * i)]) for i in range(200)]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): r.vec_id for r in nearest(table, every=10, k=5).collect()}
+    for query, (x, y) in vectors[::10]:
+        best = sorted((-x * a - y * b, i) for i, (a, b) in vectors if i != query)[:5]
+        assert [found.get((query, rank)) for rank in range(1, 6)] == [i for _, i in best]
+
+
+@pytest.mark.parametrize("kind", ["sparse", "wide", "clustered"])
+def test_nearest_misses_none(spark, kind):
+    rng = np.random.default_rng(6)
+    vectors = {
+        "sparse": lambda: rng.random((2000, 300)) * (rng.random((2000, 300)) < 0.02) + 1e-3 * rng.random((2000, 300)),
+        "wide": lambda: rng.normal(size=(2000, 384)),
+        "clustered": lambda: rng.normal(size=(12, 32))[rng.integers(0, 12, 2000)] + 0.01 * rng.normal(size=(2000, 32)),
+    }[kind]()
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): r.vec_id for r in nearest(table, every=50, k=5).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = units[::50] @ units.T
+    scores[np.arange(40), np.arange(0, 2000, 50)] = -2
+    best = np.argsort(-scores, axis=1)[:, :5]
+    assert found == {(50 * q, rank + 1): best[q, rank] for q in range(40) for rank in range(5)}
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(6)
     words = ["".join(rng.choices("bcdfglmnprst", k=1) + rng.choices("aeiou", k=1) + rng.choices("lmnrst", k=2)) for _ in range(900)]
