@@ -34,8 +34,7 @@ def token_counts(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        words = word_ids(tokenizer)
-        return pa.array([len(words.encode(x.as_py() or "")) // 4 for x in texts], pa.int64())
+        return pa.array([len(ids) // 4 for ids in word_ids(tokenizer).encode(texts)], pa.int64())
 
     return count(text)
 

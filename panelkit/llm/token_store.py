@@ -12,14 +12,15 @@ form of the matrix), written by Spark's own writer to any storage it reaches.
 
 from __future__ import annotations
 
-import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ BLOCK = 512
 TOKENS_IN_SHARD = 1 << 18
 #: Words in a worker's newer memory; the older one holds no more.
 WORDS_REMEMBERED = 400_000
+#: Bytes of text that are split into words at once.
+BYTES_IN_SLICE = 1 << 23
+NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 class WaveletMatrix:
@@ -128,59 +132,77 @@ class WaveletMatrix:
         return low
 
 
-class WordIds(dict):
-    """Ids of a text's words as little-endian bytes, each word encoded once and remembered.
+class Remembered(dict):
+    """Ids of words as little-endian bytes, each word encoded once.
 
-    Holds for tokenizers that drop white space and never join words.  Plain Latin
-    words and the marks behind them go to the model by themselves; all other words
-    pass through the whole tokenizer.  When the memory is full, the words met since
-    it was last full stay within reach.
+    When the memory is full, the words met since it was last full stay within reach.
     """
 
-    MARKS = ".,!?;:|*%$#&"
-    LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]*")
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(word)
+        self[word] = ids
+        return ids
+
+    def ids(self, words: pa.Array) -> pa.Array:
+        """Ids of every word; each distinct one is looked up once."""
+        if len(self) > WORDS_REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        coded = words.dictionary_encode()
+        found = map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        return pa.array(list(found), pa.large_binary()).take(coded.indices)
+
+
+class WordIds:
+    """Ids of texts by a tokenizer that drops white space and never joins words.
+
+    Plain Latin words and the marks behind them go to the model by themselves; all
+    other words pass through the whole tokenizer.  Texts are split and put together
+    again as Arrow columns, so Python only sees the distinct words of a slice.
+    """
+
+    PLAIN = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<marks>[.,!?;:|*%$#&]*)$"
     #: Character that stands for each byte in byte-level vocabularies: printable ones for themselves.
     SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
     def __init__(self, tokenizer: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
         self.packed = [struct.pack("<I", i) for i in range(1 + max(self.tokenizer.get_vocab().values()))]
         hidden = [b for b in range(256) if b not in self.SHOWN]
         self.letters = {b: b for b in self.SHOWN} | {b: 256 + i for i, b in enumerate(hidden)}
-        self.parts: dict[str, bytes] = {}
-        self.older: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        self.parts, self.others = Remembered(self._part), Remembered(self._other)
 
     def _part(self, part: str) -> bytes:
-        ids = self.older[1].get(part)
-        if ids is None:
-            shown = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-            packed = self.packed
-            ids = b"".join([packed[token.id] for token in self.model.tokenize(shown)])
-        self.parts[part] = ids
-        return ids
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older[0].get(word)
-        if ids is None:
-            stem = word.rstrip(self.MARKS)
-            if self.LETTERS.fullmatch(stem):
-                marks, stem = word[len(stem) :], stem.lower()
-                ids = (self.parts.get(stem) or self._part(stem)) if stem else b""
-                if marks:
-                    ids += self.parts.get(marks) or self._part(marks)
-            else:
-                ids = b"".join([self.packed[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        if len(self) > WORDS_REMEMBERED:
-            self.older = dict(self), self.parts
-            self.parts = {}
-            self.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        shown = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+        packed = self.packed
+        return b"".join([packed[token.id] for token in self.model.tokenize(shown)])
+
+    def _other(self, word: str) -> bytes:
+        return b"".join([self.packed[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
+
+    def _slice(self, texts: pa.Array) -> pa.Array:
+        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        plain = pc.extract_regex(coded.dictionary, self.PLAIN)
+        stems, marks = (plain.field(i).fill_null("") for i in range(2))
+        ids = pc.binary_join_element_wise(self.parts.ids(pc.utf8_lower(stems)), self.parts.ids(marks), NOTHING)
+        other = plain.is_null()
+        ids = pc.replace_with_mask(ids, other, self.others.ids(coded.dictionary.filter(other)))
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), NOTHING)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text as little-endian bytes, none for NULL."""
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+        cuts = (np.flatnonzero(np.diff(ends // BYTES_IN_SLICE)) + 1).tolist()
+        for start, stop in pairwise([0, *cuts, len(texts)]):
+            yield from self._slice(texts[start:stop]).to_pylist()
 
 
 @lru_cache(maxsize=1)
@@ -214,8 +236,8 @@ def write_token_store(
                 {"part": pa.int32(), "shard": pa.int64(), "ids": pa.list_(batch[0].type),
                  "lengths": pa.list_(pa.int64()), "matrix": pa.binary()}
             )
-            for name, text in zip(batch[0].to_pylist(), batch[1], strict=True):
-                parts.append((words.encode(text.as_py()) if text.is_valid else b"") + end)
+            for name, ids in zip(batch[0].to_pylist(), words.encode(batch[1]), strict=True):
+                parts.append(ids + end)
                 names.append(name)
                 lengths.append(len(parts[-1]) // 4)
                 held += lengths[-1]

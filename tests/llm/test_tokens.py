@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -59,6 +60,22 @@ def test_store_equals_plain_encoding(spark, scratch):
     assert token_store.count_token(spark, f"{scratch}/tokens", every[0]) == every.count(every[0])
 
 
+def test_words_are_encoded_once_whatever_their_case_and_marks(monkeypatch):
+    tokenizer = queries.tokenizer_file(queries.WORD_TOKENIZER).decode()
+    plain, words = Tokenizer.from_str(tokenizer), token_store.WordIds(tokenizer)
+    monkeypatch.setattr(token_store, "BYTES_IN_SLICE", 64)
+    monkeypatch.setattr(token_store, "WORDS_REMEMBERED", 20)
+    letters = [f"{chr(c)}x{chr(c)}. {chr(c)}" for c in range(32, 0x180)]
+    texts = [*TEXTS, *letters, "a<|endoftext|>b <|ENDOFTEXT|>", *TEXTS]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(pa.array(texts))]
+    assert found == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert list(words.encode(pa.array([], pa.string()))) == []
+
+    words = token_store.WordIds(tokenizer)
+    list(words.encode(pa.array(["Word word, WORD. word", "wOrd, (word) word.", "(word)"])))
+    assert set(words.parts) == {"word", ",", ".", ""} and set(words.others) == {"(word)"}
+
+
 def test_empty_store(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_store.write_token_store(docs, f"{scratch}/none", queries.tokenizer_file(queries.WORD_TOKENIZER).decode(), 2)
