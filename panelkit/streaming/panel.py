silver_panel_stream: read each landed row once

Symptom: a micro-batch read the files of all six sources seven times to update the stored panel.
Evidence: Spark computes a micro-batch anew for each use; it was used once to find the touched buckets and once for each source. 49,641,004 rows were read for 6.6 million source rows, which includes landing them in three waves.
Fix: keep the sliced rows of a micro-batch on the executors' disks until the panel has them, and pass the sources that need no summing through in one read instead of four.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1469 -> 1431 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 247 -> 247 MB; at 6 GB of input CPU 3746 -> 3779 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 31.77 -> 22.23 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1322 -> 1447 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.73 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 247 -> 247 MB.

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,14 +50,16 @@ POINTER = "batch long, bucket int, version int"
 
 
 def source_rows(tables: Mapping[str, DataFrame], years) -> DataFrame:
-    """The rows of all dated sources that can reach the panel, in one table with a ``source`` column."""
+    """The rows of the given dated sources that can reach the panel, in one table with a ``source`` column."""
     parts = []
     for name, rows_of in SLICES.items():
+        if name not in tables:
+            continue
         rows = rows_of({name: tables[name]}, years)
         if name != S.POPULATION:
             rows = rows.where(F.col("id_municipio").isNotNull())  # matches no row of the spine
         parts.append(rows.select(F.lit(name).alias("source"), *COLUMNS[name]))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*ROWS.names)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def split_sources(rows: DataFrame) -> dict[str, DataFrame]:
@@ -64,14 +67,16 @@ def split_sources(rows: DataFrame) -> dict[str, DataFrame]:
 
 
 def condense(rows: DataFrame) -> DataFrame:
-    """The same panel from fewer rows: enrolment summed and the best score taken for each key."""
+    """The same panel from fewer rows: enrolment summed and the best score taken for each key, all others as they are."""
     tables = split_sources(rows)
-    tables[S.ENROLMENT] = E.clean_enrolment(tables, None).select(
+    enrolment = E.clean_enrolment(tables, None).select(
         "*", F.lit(S.ENROLMENT_NETWORK).alias("rede"), F.lit(S.PRIMARY_STAGE_PREFIX).alias("etapa_ensino")
     )
     keys = ["id_municipio", "sigla_uf", "ano", "rede", "ensino", "anos_escolares"]
-    tables[S.SCORES] = tables[S.SCORES].groupBy(*keys).agg(F.max(E.valid_score("ideb")).alias("ideb"))
-    return source_rows(tables, None)
+    scores = tables[S.SCORES].groupBy(*keys).agg(F.max(E.valid_score("ideb")).alias("ideb"))
+    condensed = {S.ENROLMENT: enrolment, S.SCORES: scores}
+    others = rows.where(F.col("source").isin([name for name in SLICES if name not in condensed]))
+    return others.unionByName(source_rows(condensed, None), allowMissingColumns=True)
 
 
 def bucket_of(rows: DataFrame, buckets: int) -> Column:
@@ -142,9 +147,17 @@ def start_panel(
 
     ``schemas`` gives the columns of each source.  The stored panel and the checkpoint
     belong together: with a new checkpoint, start a new panel.
+
+    Each use of a micro-batch would scan its files anew.  Its sliced rows are therefore
+    kept on the executors' disks, not in their memory, until the panel has them.
     """
+
+    def add(batch: DataFrame, number: int) -> None:
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            panel.add(batch, number, directory)
+        finally:
+            batch.unpersist()
+
     streams = {name: file_stream(panel.spark, f"{landing.rstrip('/')}/{name}", schemas[name], files_per_batch) for name in SLICES}
-    writer = source_rows(streams, panel.years).writeStream.foreachBatch(
-        lambda batch, number: panel.add(batch, number, directory)
-    )
-    return _start(writer, trigger, checkpoint)
+    return _start(source_rows(streams, panel.years).writeStream.foreachBatch(add), trigger, checkpoint)

@@ -30,8 +30,10 @@ class Feed:
         self.sources[name].repartition(parts).write.mode("append").parquet(f"{self.base}/landing/{name}")
 
     def run(self, files=1):
-        P.start_panel(self.panel, f"{self.base}/landing", self.directory, f"{self.base}/checkpoint", self.schemas,
-                      files_per_batch=files).awaitTermination()
+        query = P.start_panel(self.panel, f"{self.base}/landing", self.directory, f"{self.base}/checkpoint", self.schemas,
+                              files_per_batch=files)
+        query.awaitTermination()
+        return query
 
 
 @pytest.mark.parametrize("order", [FACTS_FIRST, SPINE_FIRST])
@@ -45,6 +47,14 @@ def test_order_of_arrival_does_not_matter(spark, data_dir, scratch, order):
     assert assert_same_rows(feed.panel.read(), Q.SILVER_PANEL_SQL, odd) > 0
 
 
+def test_landed_rows_are_read_once(spark, data_dir, scratch):
+    feed = Feed(spark, os.path.join(data_dir, "odd"), scratch)
+    for name in P.SLICES:
+        feed.land(name)
+    read = sum(progress["numInputRows"] for progress in feed.run(files=None).recentProgress)
+    assert 0 < read <= sum(df.count() for df in feed.sources.values())
+
+
 @pytest.mark.parametrize("step", ["move_pointer", "split_sources"])
 def test_stop_in_mid_batch_loses_and_repeats_nothing(spark, data_dir, scratch, monkeypatch, step):
     odd = os.path.join(data_dir, "odd")
@@ -85,6 +95,22 @@ def test_finished_batch_is_not_applied_again(spark, scratch):
     assert panel.current()[0] == 1
 
 
+def test_repeats_and_rows_without_id_outlast_later_batches(spark, scratch):
+    panel = P.StoredPanel(spark, scratch, buckets=1)
+    names = spark.createDataFrame([("1", "Vila")], "id_municipio string, nome string")
+
+    def rows(source, id_municipio, times=1, **values):
+        row = {"source": source, "id_municipio": id_municipio, "sigla_uf": "AA", "ano": 2017, **values}
+        return [tuple(row.get(column) for column in P.ROWS.names)] * times
+
+    first = rows(S.POPULATION, "1", populacao=5) + rows(S.POPULATION, None, 2, populacao=7) + rows(S.GDP, "1", 2, pib=10)
+    pupils = rows(S.ENROLMENT, "1", 2, rede=S.ENROLMENT_NETWORK, etapa_ensino=S.PRIMARY_STAGE_PREFIX, quantidade_matricula=3)
+    for number, batch in enumerate([first, pupils, pupils]):
+        panel.add(spark.createDataFrame(batch, P.ROWS), number, names)
+    got = panel.read().select("id_municipio", "populacao", "pib", "quantidade_matricula").collect()
+    assert sorted(map(tuple, got), key=str) == [("1", 5, 10, 12)] * 2 + [(None, 7, None, None)] * 2
+
+
 def test_only_touched_buckets_are_rebuilt(spark, scratch):
     panel = P.StoredPanel(spark, scratch, buckets=8)
     names = spark.createDataFrame([], "id_municipio string, nome string")
