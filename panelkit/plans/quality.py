label_variant_audit: fold distinct labels instead of every row's label

Symptom: the audit of nine slice labels spent most of its time in Python and in moving labels there.
Evidence: the optimizer moved the comparison of folded labels below the counting, so the Unicode normaliser ran on the label of every row; and each table was scanned once for each slice label, nine scans of four tables.
Fix: count the combinations of labels of each table in one scan, turn these few rows into one row for each label, and join them with the nine expected labels.
Effect: at 1 GB of input CPU 733 -> 238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.04 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 101 -> 67 MB; at 6 GB of input CPU 2394 -> 341 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.23 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 101 -> 67 MB; with hot keys, at 1 GB of input CPU 728 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.04 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 101 -> 67 MB.

@@ -278,29 +278,23 @@ SLICE_LABELS = (
 def label_variant_audit(spark: SparkSession, root: str) -> DataFrame:
     """Labels that differ from a slice label only by case, accents, Unicode form or blanks.
 
-    Each column is first reduced to its distinct values with their row counts
-    (a map-side combined aggregation), so the folding runs once per label.
+    Each table is read once and reduced to its distinct combinations of labels with
+    their row counts (a map-side combined aggregation).  Only the distinct labels in
+    these are folded, not the labels of every row.
     """
     parts = []
-    for table, column, expected in SLICE_LABELS:
-        counts = read_source(spark, root, table).groupBy(F.col(column).alias("found")).agg(
-            F.count(F.lit(1)).alias("n_rows")
-        )
-        near = counts.filter(
-            F.col("found").isNotNull()
-            & (F.col("found") != F.lit(expected))
-            & (fold_text(F.col("found")) == fold_text(F.lit(expected)))
-        )
-        parts.append(
-            near.select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit(expected).alias("expected"),
-                "found",
-                "n_rows",
-            )
-        )
-    return _union(parts)
+    for table in dict.fromkeys(table for table, _, _ in SLICE_LABELS):
+        columns = list(dict.fromkeys(column for name, column, _ in SLICE_LABELS if name == table))
+        rows = read_source(spark, root, table).groupBy(*columns).agg(F.count(F.lit(1)).alias("n_rows"))
+        parts.append(rows.unpivot("n_rows", columns, "column_name", "found").withColumn("table_name", F.lit(table)))
+    labels = _union(parts).groupBy("table_name", "column_name", "found").agg(F.sum("n_rows").alias("n_rows"))
+    expected = spark.createDataFrame(SLICE_LABELS, "table_name string, column_name string, expected string")
+    near = (F.col("found") != F.col("expected")) & (fold_text("found") == fold_text("expected"))
+    return (
+        labels.join(F.broadcast(expected), ["table_name", "column_name"])
+        .filter(near)
+        .select("table_name", "column_name", "expected", "found", "n_rows")
+    )
 
 
 # Columns and types the panel jobs read, per source.

@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 import unicodedata
 from collections import Counter
 
@@ -49,6 +50,31 @@ def test_report_matches_reference_sql(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), sql, odd)
 
 
+def test_labels_are_counted_in_one_scan_before_they_are_folded(spark, odd, capsys):
+    quality.label_variant_audit(spark, odd).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan parquet") == len({table for table, _, _ in quality.SLICE_LABELS})
+    assert all("HashAggregate" in steps for steps in re.findall(r"ArrowEvalPython(.*?)FileScan", plan, re.DOTALL))
+
+
+def test_variants_are_counted_over_all_rows(spark, tmp_path):
+    tables = {  # made-up labels
+        "despesas_funcao": ("estagio string, conta string", [
+            ("Despesas Pagas", "EDUCAÇÃO"), ("despesas  pagas ", "EDUCAÇÃO"), (None, "EDUCAÇÃO"), ("", "Educação"), ("", None)]),
+        "matriculas_etapa": ("rede string", [("Municipal",), (None,), ("",), ("Estadual",)]),
+        "ideb_municipio": ("ensino string, rede string, anos_escolares string", []),
+        "indicadores_educacionais": ("rede string, localizacao string", [("Municipal", "Total")] * 2),
+    }
+    for table, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert sorted(map(tuple, quality.label_variant_audit(spark, str(tmp_path)).collect())) == [
+        ("despesas_funcao", "conta", "Educação", "EDUCAÇÃO", 3),
+        ("despesas_funcao", "estagio", "Despesas Pagas", "despesas  pagas ", 1),
+        ("indicadores_educacionais", "localizacao", "total", "Total", 2),
+        ("indicadores_educacionais", "rede", "municipal", "Municipal", 2),
+    ]
+
+
 # ---------------------------------------------------------------- approximations
 
 
