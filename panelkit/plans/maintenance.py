enrolment_exact_dedup: move rows without their long labels

Symptom: removing exact repeats shuffled three times the size of the stored enrolment table.
Evidence: all rows must be moved to be compared, and few repeat, so combining before the shuffle saves little. School network and stage, long texts from short lists, made up over a third of the shuffled bytes.
Fix: store the distinct pairs of network and stage with a number each, move rows with this number, and put the texts back after the comparison. Spark sees the size of the stored pairs and broadcasts them only if they are small.
Effect: at 1 GB of input CPU 525 -> 510 s, shuffle 1.27 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.43 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 2734 -> 1554 s, shuffle 7.32 -> 4.86 GB, spill 5.51 -> 0.00 GB, read 2.40 -> 2.57 GB, longest task 55 -> 26 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 501 -> 476 s, shuffle 1.27 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.42 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -15,7 +15,7 @@ from panelkit.operators.history import exact_distinct, latest_per_key, multiset_
 from panelkit.plans import education as E
 from panelkit.plans import study as S
 from panelkit.sources.sinks import check_format, read_written, write_layer, write_table
-from panelkit.sources.storage import run_folder, shared_folder
+from panelkit.sources.storage import run_folder, shared_folder, stored
 from panelkit.sources.tables import read_source
 
 
@@ -147,8 +147,23 @@ def population_revision_upsert(spark: SparkSession, root: str, base: str | None
     return read_or_empty(spark, table, source.select(*UPSERT_COLUMNS).schema)
 
 
+#: Long texts of the enrolment source that come from short lists: school networks and stages.
+ENROLMENT_LABELS = ["rede", "etapa_ensino"]
+
+
 def enrolment_exact_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return exact_distinct(read_source(spark, root, S.ENROLMENT))
+    """One copy of each distinct enrolment row.
+
+    Rows are moved to be compared, and few of them repeat.  On the way they carry a
+    number in place of their labels.  The few pairs of labels are stored first, so that
+    Catalyst knows their size and joins them without moving rows.
+    """
+    rows = read_source(spark, root, S.ENROLMENT)
+    pairs = exact_distinct(rows.select(*ENROLMENT_LABELS)).withColumn("label", F.monotonically_increasing_id())
+    labels = stored(pairs, "enrolment_labels")
+    same_labels = [rows[name].eqNullSafe(labels[name]) for name in ENROLMENT_LABELS]
+    numbered = rows.join(labels, same_labels).select(rows["*"], "label").drop(*ENROLMENT_LABELS)
+    return exact_distinct(numbered).join(labels, "label").select(*rows.columns)
 
 
 # ---------------------------------------------------------------- change capture

@@ -1,11 +1,13 @@
 """Population merges and the row-conservation check, on small made-up tables with results worked out by hand."""
 
 import datetime as dt
+import re
+from collections import Counter
 
 import pytest
 
 from panelkit.operators import completeness as C
-from panelkit.plans.maintenance import upsert_population
+from panelkit.plans.maintenance import enrolment_exact_dedup, upsert_population
 
 SCHEMA = "id_municipio string, ano long, sigla_uf string, populacao long, atualizado_em timestamp"
 
@@ -49,3 +51,31 @@ def test_lost_row_fails_the_conservation_check(spark):
     assert C.require_conserved(C.conservation_counts(panel, labelled)).first().conserved
     with pytest.raises(AssertionError):
         C.require_conserved(C.conservation_counts(panel, labelled.where("ano <> 2019")))
+
+
+def test_exact_repeats_are_removed_without_moving_labels(spark, scratch, capsys):
+    schema = "id_municipio string, sigla_uf string, ano long, rede string, etapa_ensino string, quantidade_matricula long, " \
+             "atualizado_em timestamp"
+    loaded = dt.datetime(2020, 1, 1)
+    rows = [
+        ("1", "AA", 2019, "Municipal", "Creche", 5, loaded),
+        ("1", "AA", 2019, "Municipal ", "Creche", 5, loaded),
+        ("1", "AA", 2019, None, "Creche", 5, loaded),
+        ("1", "AA", 2019, None, None, 5, loaded),
+        ("1", "AA", 2019, "", None, 5, loaded),
+        ("1", "AA", 2019, "Municipal", "Creche", 5, loaded + dt.timedelta(microseconds=1)),
+        (None, None, None, None, None, None, None),
+    ]
+    spark.createDataFrame(rows * 3, schema).repartition(4).write.parquet(f"{scratch}/matriculas_etapa.parquet")
+    found = enrolment_exact_dedup(spark, scratch)
+    assert Counter(map(tuple, found.collect())) == Counter(rows)
+    found.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert moved and not any("rede#" in columns or "etapa_ensino#" in columns for columns in moved)
+
+
+def test_no_enrolment_rows_give_none(spark, scratch):
+    empty = spark.createDataFrame([], "rede string, etapa_ensino string, ano long")
+    empty.write.parquet(f"{scratch}/matriculas_etapa.parquet")
+    found = enrolment_exact_dedup(spark, scratch)
+    assert found.columns == empty.columns and found.count() == 0
